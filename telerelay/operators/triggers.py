@@ -1,0 +1,112 @@
+"""Replay of the averaging job's published means, one per micro-batch.
+
+A rate-limited broker source hands each trigger a slice of every partition
+in proportion to its backlog.  Over a captured topic this is reproduced
+exactly: with ``B`` triggers, a record at position ``i`` of a partition
+spanning ``n`` offsets belongs to trigger ``floor(i * B / n)``.  Per-trigger
+sums and counts are a grouped aggregate (partial per task); the running mean
+is then a cumulative window over the ``B`` trigger rows, which are few
+compared with the records.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from telerelay.functions.binding import bind
+from telerelay.functions.decimal_text import six_decimal_text
+from telerelay.functions.readings import float_reading, is_nonzero
+from telerelay.settings import DEFAULT_RESULT_TOPIC
+
+
+def assign_triggers(records: DataFrame, max_offsets_per_trigger: int) -> tuple[DataFrame, int]:
+    """Tag each record with the trigger that would read it; return the count."""
+    spans = records.groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), (F.max("offset") - F.min("offset") + 1).alias("span")
+    )
+    total = spans.agg(F.sum("span")).first()[0] or 0
+    triggers = max(1, math.ceil(total / max_offsets_per_trigger))
+    tagged = records.join(spans, ["topic", "partition"]).withColumn(
+        "trigger",
+        F.floor((F.col("offset") - F.col("first_offset")) * F.lit(triggers) / F.col("span")).cast("bigint"),
+    )
+    return tagged, triggers
+
+
+_BLOCK = 4096
+
+
+def _running_totals(filled: DataFrame) -> DataFrame:
+    """Cumulative ``n`` and ``total`` over triggers, computed blockwise.
+
+    A window over all triggers would run in one task; instead each block of
+    triggers is summed, block offsets come from a window over the (few)
+    block totals, and the running sums inside a block use a window
+    partitioned by block.
+    """
+    blocks = filled.groupBy("block").agg(F.sum("n").alias("bn"), F.sum("total").alias("bt"))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "block",
+        F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("n_before"),
+        F.sum("bt").over(before).alias("t_before"),
+    )
+    inside = Window.partitionBy("block").orderBy("trigger").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = filled.select(
+        "trigger",
+        "block",
+        F.sum("n").over(inside).alias("n_in"),
+        F.sum("total").over(inside).alias("t_in"),
+    )
+    joined = local.join(offsets, "block")
+    total = F.when(
+        F.col("t_before").isNull(), F.col("t_in")
+    ).when(F.col("t_in").isNull(), F.col("t_before")).otherwise(F.col("t_before") + F.col("t_in"))
+    return joined.select(
+        "trigger", (F.col("n_before") + F.col("n_in")).alias("readings"), total.alias("total")
+    )
+
+
+def means_per_trigger(
+    records: DataFrame,
+    max_offsets_per_trigger: int = 10_000,
+    topic: str = DEFAULT_RESULT_TOPIC,
+) -> DataFrame:
+    """The mean the averaging job publishes after each trigger.
+
+    Output: trigger, readings so far, avg_velocity, topic and payload.  A
+    trigger whose records hold no reading republishes the previous mean;
+    triggers before the first reading publish nothing.
+    """
+    tagged, triggers = assign_triggers(records, max_offsets_per_trigger)
+    text = tagged.select("trigger", F.col("value").cast("string").alias("value"))
+    per_trigger = (
+        bind(text, velocity=float_reading(F.col("value")))
+        .filter(is_nonzero(F.col("velocity")))
+        .groupBy("trigger")
+        .agg(F.sum("velocity").alias("total"), F.count(F.lit(1)).alias("n"))
+    )
+    spark = records.sparkSession
+    every = spark.range(triggers).withColumnRenamed("id", "trigger")
+    filled = every.join(per_trigger, "trigger", "left").select(
+        "trigger",
+        (F.col("trigger") / F.lit(_BLOCK)).cast("bigint").alias("block"),
+        F.coalesce("n", F.lit(0)).alias("n"),
+        "total",
+    )
+    running = _running_totals(filled)
+    published = running.filter(F.col("readings") > 0).withColumn(
+        "avg_velocity", F.col("total") / F.col("readings")
+    )
+    return published.select(
+        "trigger",
+        F.col("readings").cast("bigint").alias("readings"),
+        "avg_velocity",
+        F.lit(topic).alias("topic"),
+        six_decimal_text(F.col("avg_velocity")).alias("payload"),
+    )
