@@ -106,3 +106,51 @@ def float_reading(text):
     if res == 0.0 and (d < 0 or core.startswith("-")):
         return -0.0
     return res
+
+
+def text(b):
+    return None if b is None else b.decode("utf-8")
+
+
+def annotate(row, target=TARGET, field="velocity"):
+    """The relay's view of one broker record (None if key or value is null)."""
+    key, value = text(row["key"]), text(row["value"])
+    if key is None or value is None:
+        return None
+    valid, scope, scope_id, bucket_id, object_id = decode_key(key)
+    in_target = bool(valid) and (scope, scope_id, bucket_id) == target
+    status = number = None
+    if in_target:
+        status, number = body_status(value, field)
+    value_text = six_decimal_text(number) if status in ("ok", "null_field") else None
+    return {
+        "partition": row["partition"],
+        "offset": row["offset"],
+        "key": key,
+        "value": value,
+        "valid_key": valid,
+        "scope": scope,
+        "scope_id": scope_id,
+        "bucket_id": bucket_id,
+        "object_id": object_id,
+        "in_target": in_target,
+        "status": status,
+        "number": number,
+        "value_text": value_text,
+    }
+
+
+def reject_reason(a):
+    if not a["valid_key"]:
+        return "invalid_key"
+    if a["in_target"] and a["status"] not in ("ok", "null_field"):
+        return a["status"]
+    return None
+
+
+def mean(values):
+    """Mean as Spark computes it up to summation order (compare with a tolerance)."""
+    values = list(values)
+    if not values:
+        return None
+    return math.fsum(values) / len(values)
