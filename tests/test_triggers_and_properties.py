@@ -1,0 +1,73 @@
+import math
+from collections import defaultdict
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+import bruteforce as bf
+from conftest import arrow_rows, tables
+from telerelay.functions.keys import decode_key
+from telerelay.operators.metrics import decode_metric_records, drop_zero_readings, running_average
+from telerelay.operators.triggers import means_per_trigger
+from telerelay.plans.average import feed_to_average
+
+
+def test_means_per_trigger_match_replay(spark):
+    folder = tables("sf0.01")
+    rows = arrow_rows(folder, "metric_topic")
+    df = spark.read.parquet(f"{folder}/metric_topic.parquet")
+    per = 300
+    got = {r.trigger: r for r in means_per_trigger(df, max_offsets_per_trigger=per).collect()}
+    spans = defaultdict(list)
+    for r in rows:
+        spans[(r["topic"], r["partition"])].append(r["offset"])
+    first = {k: min(v) for k, v in spans.items()}
+    span = {k: max(v) - min(v) + 1 for k, v in spans.items()}
+    n_triggers = math.ceil(sum(span.values()) / per)
+    by_trigger = defaultdict(list)
+    for r in rows:
+        k = (r["topic"], r["partition"])
+        t = (r["offset"] - first[k]) * n_triggers // span[k]
+        v = bf.float_reading(None if r["value"] is None else r["value"].decode())
+        if v is not None and v != 0:
+            by_trigger[t].append(v)
+    seen = []
+    for t in range(n_triggers):
+        seen += by_trigger.get(t, [])
+        if not seen:
+            assert t not in got
+            continue
+        assert got[t].readings == len(seen)
+        assert math.isclose(got[t].avg_velocity, bf.mean(seen), rel_tol=1e-9)
+    final = running_average(drop_zero_readings(decode_metric_records(df))).first()
+    assert math.isclose(got[n_triggers - 1].avg_velocity, final.avg_velocity, rel_tol=1e-12)
+
+
+segment = st.text(alphabet=st.characters(blacklist_characters="/", blacklist_categories=("Cs",)), max_size=6)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(segment, segment, segment, segment, st.sampled_from(["rw:", "ro:", "xx:"])), min_size=1, max_size=20))
+def test_keys_round_trip(spark, parts):
+    keys = [f"objstore://{a}/{b}/buckets/{p}{c}/objects/{d}x" for a, b, c, d, p in parts]
+    df = spark.createDataFrame([(k,) for k in keys], "key string")
+    got = [tuple(r.k) for r in df.select(decode_key(F.col("key")).alias("k")).collect()]
+    assert got == [(True, a, b, c, d + "x") for a, b, c, d, _ in parts]
+
+
+reading = st.floats(min_value=-500, max_value=500, allow_nan=False).map(lambda v: round(v, 2))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(reading, min_size=1, max_size=30), st.integers(min_value=0, max_value=5))
+def test_zeros_and_foreign_records_leave_the_mean_unchanged(spark, values, extra):
+    target = "objstore://groups/vehicle-monitoring/buckets/rw:can-logger/objects/o1"
+    foreign = "objstore://groups/depot/buckets/rw:can-logger/objects/o1"
+    base = [(target, f'{{"velocity":{v}}}', 0, i) for i, v in enumerate(values)]
+    noise = [(target, '{"velocity":0.0000001}', 1, i) for i in range(extra)]
+    noise += [(foreign, '{"velocity":99}', 1, 100 + i) for i in range(extra)]
+    schema = "key string, value string, partition int, offset long"
+    a = feed_to_average(spark.createDataFrame(base, schema)).collect()
+    b = feed_to_average(spark.createDataFrame(base + noise, schema).repartition(3)).collect()
+    assert [r.payload for r in a] == [r.payload for r in b]
