@@ -18,7 +18,7 @@ codegen:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TWO_53 = float(2**53)
@@ -88,3 +88,49 @@ def six_decimal_text(x: Column) -> Column:
         .when(a == _lit(float("inf")), F.concat(sign, F.lit("Infinity")))
         .otherwise(F.concat(sign, magnitude))
     )
+
+
+def with_six_decimal_text(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``, the :func:`six_decimal_text` of column ``source``.
+
+    Same result as the column function, staged over a few projections so
+    every intermediate value is computed once per row: inside the branches
+    of one large conditional expression Spark cannot share repeated
+    subexpressions, and the generated code grows with every reference.
+    Use this form on large inputs.
+    """
+    x = F.col(source)
+    helpers = ["_dt_a", "_dt_ip", "_dt_f", "_dt_p", "_dt_hi", "_dt_r"]
+    # Finite magnitudes below 2**53; anything else (NaN, infinities, huge,
+    # null) is replaced by 0 here and rendered by the last step instead.
+    staged = df.withColumn(
+        "_dt_a", F.when(F.abs(x) < _lit(_TWO_53), F.abs(x)).otherwise(_lit(0.0))
+    )
+    a = F.col("_dt_a")
+    staged = staged.withColumn("_dt_ip", F.floor(a)).withColumn("_dt_f", a - F.floor(a).cast("double"))
+    f = F.col("_dt_f")
+    t = f * _lit(_SPLITTER)
+    staged = staged.withColumns({"_dt_p": f * _lit(_SCALE), "_dt_hi": t - (t - f)})
+    p, hi = F.col("_dt_p"), F.col("_dt_hi")
+    err = (hi * _lit(_SCALE) - p) + (f - hi) * _lit(_SCALE)
+    up = (p - F.floor(p).cast("double") - _lit(0.5)) >= -err
+    staged = staged.withColumn(
+        "_dt_r",
+        F.when(f < _lit(_TWO_M21), F.lit(0).cast("bigint")).otherwise(
+            F.floor(p) + F.when(up, F.lit(1)).otherwise(F.lit(0))
+        ),
+    )
+    r = F.col("_dt_r")
+    carry = F.when(r >= F.lit(1_000_000), F.lit(1)).otherwise(F.lit(0))
+    small = F.concat(
+        (F.col("_dt_ip") + carry).cast("string"),
+        F.lit("."),
+        F.lpad((r - carry * F.lit(1_000_000)).cast("string"), 6, "0"),
+    )
+    sign = F.when(is_negative(x), F.lit("-")).otherwise(F.lit(""))
+    text = (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(F.abs(x) < _lit(_TWO_53), F.concat(sign, small))
+        .otherwise(six_decimal_text(x))
+    )
+    return staged.withColumn(target, text).drop(*helpers)

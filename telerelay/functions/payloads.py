@@ -13,8 +13,8 @@ A body gets the first status that applies:
 
 Parsing uses Spark's variant type.  Its parser stops after the first complete
 value, so trailing text would pass unnoticed; the body is therefore parsed as
-the member of a one-key object, ``{"a": body}``, and validated as the element
-of a one-element array, ``[body]``.  Any text that is not exactly one value
+the member of a one-key object, ``{"a": body}``, and validated as the only
+element of an array, ``[body]``.  Any text that is not exactly one value
 breaks at least one of the two wrappers: after the first value the object
 wrapper accepts only ``,`` or ``}`` and the array wrapper only ``,`` or ``]``,
 and a ``,`` cannot be followed by something both accept.  With repeated
@@ -46,7 +46,8 @@ def wrapped_document(value: Column) -> Column:
 
 
 def _single_value(value: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
+    # A streaming token count; nothing is built.
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
 
 
 def field_path(field: str) -> str:

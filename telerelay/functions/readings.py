@@ -28,6 +28,15 @@ def float_reading(text: Column) -> Column:
     return reading_text_core(text).try_cast("float").cast("double")
 
 
+def relayed_text_reading(text: Column) -> Column:
+    """Reading of text the relay itself rendered (six decimals, NaN or Infinity).
+
+    Such text always fits the reading grammar, so the float cast alone gives
+    the same value as :func:`float_reading` without the grammar check.
+    """
+    return text.try_cast("float").cast("double")
+
+
 def is_nonzero(reading: Column) -> Column:
     """True for readings that are neither null nor zero (NaN and infinities count)."""
     return reading.isNotNull() & ((reading != 0) | F.isnan(reading))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telerelay.functions.binding import bind
-from telerelay.functions.decimal_text import six_decimal_text
+from telerelay.functions.decimal_text import with_six_decimal_text
 from telerelay.functions.keys import bucket_equals, decode_key, key_segments
 from telerelay.functions.payloads import ERROR_STATUSES, RELAYED_STATUSES, with_body_status
 from telerelay.settings import DEFAULT_BUCKET, DEFAULT_FIELD, DEFAULT_METRIC, Bucket
@@ -87,7 +87,7 @@ def annotate_records(
     kept = drop_nulls(records) if drop_null else records
     decoded = bind(with_key_parts(kept), in_target=in_bucket(target))
     annotated = with_body_status(decoded, field, when=F.col("in_target"))
-    return bind(annotated, value_text=six_decimal_text(F.col("number")))
+    return with_six_decimal_text(annotated, "number", "value_text")
 
 
 def drop_nulls(records: DataFrame) -> DataFrame:
@@ -168,12 +168,8 @@ def extract_metric(kept: DataFrame, field: str = DEFAULT_FIELD) -> DataFrame:
 
 def encode_metric_records(metrics: DataFrame, metric: str = DEFAULT_METRIC, value_col: str = "velocity") -> DataFrame:
     """Key each number by the metric name and render it as six-decimal text."""
-    return metrics.select(
-        "partition",
-        "offset",
-        F.lit(metric).alias("key"),
-        six_decimal_text(F.col(value_col)).alias("value"),
-    )
+    rendered = with_six_decimal_text(metrics, value_col, "_text")
+    return rendered.select("partition", "offset", F.lit(metric).alias("key"), F.col("_text").alias("value"))
 
 
 def trace_lines(metrics: DataFrame) -> DataFrame:

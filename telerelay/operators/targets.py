@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telerelay.functions.decimal_text import six_decimal_text
+from telerelay.functions.decimal_text import six_decimal_text, with_six_decimal_text
 from telerelay.functions.binding import bind
 from telerelay.functions.payloads import RELAYED_STATUSES, with_body_status
 from telerelay.functions.readings import float_reading, is_nonzero
@@ -57,7 +57,7 @@ def watched_relay(records: DataFrame, targets: DataFrame) -> DataFrame:
     )
     with_status = with_body_status(matched, F.col("field"))
     relayed = with_status.filter(F.col("status").isin(*RELAYED_STATUSES))
-    return bind(relayed, text=six_decimal_text(F.col("number"))).select(
+    return with_six_decimal_text(relayed, "number", "text").select(
         "target_id",
         "partition",
         "offset",

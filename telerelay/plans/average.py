@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from telerelay.operators.metrics import average_messages
+from pyspark.sql import functions as F
+
+from telerelay.functions.binding import bind
+from telerelay.functions.decimal_text import six_decimal_text
+from telerelay.functions.readings import relayed_text_reading
+from telerelay.operators.metrics import average_messages, drop_empty_results, drop_zero_readings, running_average
 from telerelay.plans.bridge import relay
 from telerelay.settings import (
     DEFAULT_BUCKET,
@@ -39,4 +44,11 @@ def feed_to_average(
     are dropped.  One scan, one narrow stage, and a global aggregate whose
     only shuffle carries one partial sum per task.
     """
-    return average_messages(relay(records, target, field, metric, on_error="drop"), topic)
+    relayed = relay(records, target, field, metric, on_error="drop").select("value")
+    readings = bind(relayed, velocity=relayed_text_reading(F.col("value")))
+    mean = running_average(drop_zero_readings(readings))
+    return drop_empty_results(mean).select(
+        F.lit(topic).alias("topic"),
+        "avg_velocity",
+        six_decimal_text(F.col("avg_velocity")).alias("payload"),
+    )

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bruteforce import six_decimal_text as expected
-from telerelay.functions.decimal_text import six_decimal_text
+from telerelay.functions.decimal_text import six_decimal_text, with_six_decimal_text
 
 EDGE = [
     0.0, -0.0, 5e-7, -5e-7, 4e-7, 3.0078125, -3.0078125, 0.0078125, 1.0000005, 0.9999995,
@@ -16,8 +16,11 @@ EDGE = [
 
 
 def _render(spark, values):
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    return [r.s for r in df.select(six_decimal_text(F.col("x")).alias("s")).collect()]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    column = [r.s for r in df.orderBy("i").select(six_decimal_text(F.col("x")).alias("s")).collect()]
+    staged = [r.s for r in with_six_decimal_text(df, "x", "s").orderBy("i").collect()]
+    assert column == staged
+    return column
 
 
 def test_edge_values(spark):
