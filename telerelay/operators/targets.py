@@ -86,3 +86,32 @@ def watched_averages(relayed: DataFrame, targets: DataFrame) -> DataFrame:
         F.concat(F.col("metric_key"), F.lit("/avg")).alias("topic"),
         six_decimal_text(F.col("avg_value")).alias("payload"),
     )
+
+
+def write_watched(relayed: DataFrame, *, settings=None, path: str | None = None) -> None:
+    """Write each target's relayed rows to the topic named by its metric key.
+
+    With broker ``settings`` the Kafka sink routes every row by its
+    ``topic`` column; with ``path`` each topic gets a stand-in folder
+    ``topic=<metric key>`` in the broker record layout.
+    """
+    if (settings is None) == (path is None):
+        raise ValueError("give exactly one of settings (a broker) or path (stand-in folders)")
+    rows = relayed.select(F.col("key").alias("topic"), "key", "value")
+    if settings is not None:
+        (
+            rows.select("topic", F.col("key").cast("string"), F.col("value").cast("string"))
+            .write.format("kafka")
+            .options(**settings.options())
+            .save()
+        )
+        return
+    rows.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        "topic",
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    ).write.mode("append").partitionBy("topic").parquet(path)

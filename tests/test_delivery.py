@@ -75,3 +75,28 @@ def test_dedupe_keeps_one_copy_per_record(spark):
         for r in got:
             w = want[(r.topic, r.partition, r.offset)]
             assert (r.key, r.value) == (w["key"], w["value"])
+
+
+def test_resume_and_commit_round(spark, scratch):
+    import os
+
+    from telerelay.plans.bridge import resume_and_commit
+    from telerelay.sources.broker import read_topic
+
+    folder = tables("odd")
+    feed = jobs.change_feed(spark, folder)
+    commits = jobs.feed_commits(spark, folder)
+    out, log = os.path.join(scratch, "out"), os.path.join(scratch, "commits")
+    resume_and_commit(feed, commits, out, log)
+    relayed = read_topic(spark, "velocity", path=out)
+    assert relayed.count() == jobs.bridge_resume(spark, folder).count()
+    new = {(r.topic, r.partition): r.next_offset for r in spark.read.parquet(log).collect()}
+    last = {}
+    for r in feed.select("topic", "partition", "offset").collect():
+        last[(r.topic, r.partition)] = max(last.get((r.topic, r.partition), -1), r.offset)
+    assert all(new[k] == last[k] + 1 for k in new)
+    # A second round from the new commits finds nothing left.
+    from telerelay.operators.delivery import pending_records
+
+    both = commits.unionByName(spark.read.parquet(log).select(*commits.columns))
+    assert pending_records(feed, both).count() == 0

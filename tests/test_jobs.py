@@ -129,3 +129,17 @@ def test_fail_fast_raises_with_the_record(spark, folder):
     with pytest.raises((PySparkException, Py4JJavaError)) as err:
         jobs.bridge_fail_fast(spark, folder).collect()
     assert "relay rejected record at partition" in str(err.value)
+
+
+def test_watched_rows_land_in_their_topics(spark, scratch):
+    import os
+
+    from telerelay.operators.targets import write_watched
+
+    folder = tables("odd")
+    relayed = jobs.watched_metric_relay(spark, folder)
+    path = os.path.join(scratch, "topics")
+    write_watched(relayed, path=path)
+    written = spark.read.parquet(path)
+    got = Counter((r.topic, r.value.decode()) for r in written.collect())
+    assert got == Counter((r.key, r.value) for r in relayed.collect())
