@@ -115,7 +115,8 @@ def with_body_status(
         doc = F.when(when, doc)
     staged = bind(df, _doc=doc)
     d = F.col("_doc")
-    member = _member(d, field)
+    staged = bind(staged, _member=_member(d, field))
+    member = F.col("_member")
     st = _status(v, d, member)
     if when is not None:
         st = F.when(F.coalesce(when, F.lit(False)), st)
@@ -128,4 +129,4 @@ def with_body_status(
         F.when(F.col(status) == F.lit("ok"), ok_number)
         .when(F.col(status) == F.lit("null_field"), F.lit(0.0).cast("double"))
     )
-    return bind(staged, **{number: value_number}).drop("_doc", "_number")
+    return bind(staged, **{number: value_number}).drop("_doc", "_member", "_number")
