@@ -59,13 +59,13 @@ def field_path(field: str) -> str:
     raise ValueError(f"field name cannot hold both quote characters: {field!r}")
 
 
-def _status(value: Column, doc: Column, member: Column) -> Column:
+def _status(value: Column, unparsed: Column, member: Column) -> Column:
     is_null_text = (F.length(value) == 4) & (F.lower(value) == F.lit("null"))
     is_object = F.startswith(F.ltrim(value, F.lit(_JSON_WS)), F.lit("{"))
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(is_null_text, F.lit("null_body"))
-        .when(doc.isNull() | ~_single_value(value), F.lit("malformed"))
+        .when(unparsed | ~_single_value(value), F.lit("malformed"))
         .when(~is_object, F.lit("not_object"))
         .when(member.isNull(), F.lit("missing"))
         .when(F.is_variant_null(member), F.lit("null_field"))
@@ -74,9 +74,21 @@ def _status(value: Column, doc: Column, member: Column) -> Column:
     )
 
 
-def _member(doc: Column, field: str | Column) -> Column:
+def _member(doc: Column, field: str | Column, known_fields=None) -> Column:
+    """The top-level member named ``field`` of a wrapped document.
+
+    For a field held in a column, ``known_fields`` (the names that column
+    can take) turns the lookup into constant-path lookups; without it the
+    object's members are read as a map.
+    """
     if isinstance(field, str):
         return F.try_variant_get(doc, field_path(field), "variant")
+    if known_fields is not None:
+        out = None
+        for name in known_fields:
+            lookup = F.try_variant_get(doc, field_path(name), "variant")
+            out = F.when(field == F.lit(name), lookup) if out is None else out.when(field == F.lit(name), lookup)
+        return out if out is not None else F.lit(None).cast("variant")
     members = F.try_variant_get(doc, "$.a", "map<string,variant>")
     return F.try_element_at(members, field)
 
@@ -88,7 +100,7 @@ def body_status(value: Column, field: str | Column) -> Column:
     expressions or filters, use :func:`with_body_status`, which parses once.
     """
     doc = wrapped_document(value)
-    return _status(value, doc, _member(doc, field))
+    return _status(value, doc.isNull(), _member(doc, field))
 
 
 def with_body_status(
@@ -98,6 +110,8 @@ def with_body_status(
     value: str = "value",
     status: str = "status",
     number: str = "number",
+    document: str | None = None,
+    known_fields=None,
 ) -> DataFrame:
     """Add the body ``status`` and the field as a double (``number``).
 
@@ -107,26 +121,32 @@ def with_body_status(
     0.0 for ``null_field``.  Each body is parsed once (twice when the
     single-value check runs, a third time only for zeros written with a
     minus sign), and the parse results are bound as columns so later
-    filters never re-evaluate them.
+    filters never re-evaluate them.  ``document`` names a column already
+    holding :func:`wrapped_document` of the value, to parse only once when
+    several fields of one body are classified.
     """
     v = F.col(value)
-    doc = wrapped_document(v)
-    if when is not None:
-        doc = F.when(when, doc)
-    staged = bind(df, _doc=doc)
+    if document is None:
+        doc = wrapped_document(v)
+        if when is not None:
+            doc = F.when(when, doc)
+        staged = bind(df, _doc=doc)
+    else:
+        staged = df.withColumn("_doc", F.col(document))
     d = F.col("_doc")
-    staged = bind(staged, _member=_member(d, field))
+    # The document itself is not needed past this point, so it is not carried.
+    staged = bind(staged, _member=_member(d, field, known_fields), _parsed=d.isNotNull())
     member = F.col("_member")
-    st = _status(v, d, member)
+    st = _status(v, ~F.col("_parsed"), member)
     if when is not None:
         st = F.when(F.coalesce(when, F.lit(False)), st)
     staged = bind(staged, **{status: st, "_number": F.try_variant_get(member, "$", "double")})
     rewritten = wrapped_document(F.regexp_replace(v, F.lit(_NEGATIVE_ZERO), F.lit("-0e0")))
-    signed_zero = F.try_variant_get(_member(rewritten, field), "$", "double")
+    signed_zero = F.try_variant_get(_member(rewritten, field, known_fields), "$", "double")
     n = F.col("_number")
     ok_number = F.when((n == 0) & (F.instr(v, "-0") > 0), signed_zero).otherwise(n)
     value_number = (
         F.when(F.col(status) == F.lit("ok"), ok_number)
         .when(F.col(status) == F.lit("null_field"), F.lit(0.0).cast("double"))
     )
-    return bind(staged, **{number: value_number}).drop("_doc", "_member", "_number")
+    return bind(staged, **{number: value_number}).drop("_doc", "_member", "_parsed", "_number")

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from telerelay.functions.decimal_text import six_decimal_text, with_six_decimal_text
 from telerelay.functions.binding import bind
-from telerelay.functions.payloads import RELAYED_STATUSES, with_body_status
+from telerelay.functions.payloads import RELAYED_STATUSES, with_body_status, wrapped_document
 from telerelay.functions.readings import float_reading, is_nonzero
 from telerelay.operators.feed import drop_nulls, with_key_parts
 
 BROADCAST_ROW_LIMIT = 100_000
+MAX_FIELD_NAMES = 64
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -44,18 +45,26 @@ def watched_relay(records: DataFrame, targets: DataFrame) -> DataFrame:
 
     ``records`` is the decoded feed.  A record matching several targets
     gives one row per target.  Output: target_id, partition, offset,
-    key (the target's metric key) and value (six-decimal text).
+    key (the target's metric key) and value (six-decimal text).  Each body
+    of a watched bucket is parsed once, whatever the number of targets.
     """
+    watch_rows = enabled_targets(targets)
+    watch = bounded_broadcast(watch_rows)
+    fields = [r.field for r in watch_rows.select("field").distinct().limit(MAX_FIELD_NAMES + 1).collect()]
+    known = sorted(fields) if len(fields) <= MAX_FIELD_NAMES else None
+    buckets = watch_rows.select("t_scope", "t_scope_id", "t_bucket_id").distinct()
     feed = with_key_parts(drop_nulls(records)).filter(F.col("valid_key"))
-    watch = bounded_broadcast(enabled_targets(targets))
-    matched = feed.join(
-        watch,
+    same_bucket = (
         (F.col("scope") == F.col("t_scope"))
         & (F.col("scope_id") == F.col("t_scope_id"))
-        & (F.col("bucket_id") == F.col("t_bucket_id")),
-        "inner",
+        & (F.col("bucket_id") == F.col("t_bucket_id"))
+    )
+    watched = feed.join(bounded_broadcast(buckets), same_bucket, "left_semi")
+    parsed = bind(watched, _wrapped=wrapped_document(F.col("value")))
+    matched = parsed.join(watch, same_bucket, "inner")
+    with_status = with_body_status(
+        matched, F.col("field"), document="_wrapped", known_fields=known
     )
-    with_status = with_body_status(matched, F.col("field"))
     relayed = with_status.filter(F.col("status").isin(*RELAYED_STATUSES))
     return with_six_decimal_text(relayed, "number", "text").select(
         "target_id",

@@ -93,6 +93,7 @@ def read_topic(
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Records of ``topic`` in the broker layout, key and value as bytes.
 
@@ -100,6 +101,11 @@ def read_topic(
     ``starting_offsets`` ('latest' by default, as for a live relay).  With
     ``path`` a folder (or single parquet file) of captured records is read
     whole; ``path`` may also name a file inside a folder of other tables.
+
+    Parquet splits only at row-group boundaries, so a small capture can scan
+    in fewer tasks than the session has cores.  With ``spread`` (batch reads
+    only) such a scan is spread round-robin over the default parallelism; a
+    large input already scans in many tasks and is left as it is.
     """
     if (settings is None) == (path is None):
         raise ValueError("give exactly one of settings (a broker) or path (captured records)")
@@ -116,7 +122,18 @@ def read_topic(
         reader = reader.option("pathGlobFilter", glob)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select(*[F.col(f.name) for f in RECORD_SCHEMA.fields])
+    records = reader.load(folder).select(*[F.col(f.name) for f in RECORD_SCHEMA.fields])
+    if spread and not stream:
+        records = spread_small_scan(records)
+    return records
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it scans in fewer tasks."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _folder_and_glob(path: str) -> tuple[str, str | None]:

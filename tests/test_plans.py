@@ -2,27 +2,41 @@
 the average adds one exchange of partial sums; scans read only what they need."""
 
 from conftest import tables
-from telerelay import jobs
+from telerelay.operators.feed import trace_lines
+from telerelay.operators.metrics import decode_metric_records, drop_zero_readings, running_average
+from telerelay.plans.average import feed_to_average
+from telerelay.plans.bridge import relay
+from telerelay.sources.broker import read_change_feed, read_topic
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _feed(spark):
+    return read_change_feed(spark, path=f"{tables('sf0.01')}/change_feed.parquet", spread=False)
+
+
 def test_relay_is_narrow_and_jvm_only(spark):
-    plan = _plan(jobs.trace_records(spark, tables("sf0.01")))
+    plan = _plan(trace_lines(relay(_feed(spark))))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert "ReadSchema: struct<key:binary,value:binary>" in plan or "key:binary,value:binary" in plan
+    assert "key:binary,value:binary" in plan
 
 
 def test_average_has_one_exchange(spark):
-    plan = _plan(jobs.feed_to_average_job(spark, tables("sf0.01")))
+    plan = _plan(feed_to_average(_feed(spark)))
     assert plan.count("Exchange") == 1
     assert "Python" not in plan
     assert "IsNotNull(key), IsNotNull(value)" in plan
 
 
 def test_metric_scan_prunes_columns(spark):
-    plan = _plan(jobs.running_average_job(spark, tables("sf0.01")))
+    records = read_topic(spark, "velocity", path=f"{tables('sf0.01')}/metric_topic.parquet", spread=False)
+    plan = _plan(running_average(drop_zero_readings(decode_metric_records(records))))
     assert "ReadSchema: struct<value:binary>" in plan
+
+
+def test_small_scans_are_spread(spark):
+    spread = read_change_feed(spark, path=f"{tables('sf0.01')}/change_feed.parquet")
+    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
