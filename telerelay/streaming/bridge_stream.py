@@ -21,7 +21,7 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,7 +33,7 @@ from telerelay.operators.feed import (
     trace_lines,
 )
 from telerelay.settings import DEFAULT_BUCKET, DEFAULT_FIELD, DEFAULT_METRIC, METRIC_TOPIC, Bucket
-from telerelay.sources.broker import BrokerSettings, to_record_layout, write_topic
+from telerelay.sources.broker import BrokerSettings, spread_small_scan, to_record_layout, write_topic
 
 log = logging.getLogger(__name__)
 
@@ -63,16 +63,15 @@ def relay_batch(
     on_error: str = "drop",
 ) -> int:
     """Relay one micro-batch to the sinks; returns the forwarded count."""
-    annotated = annotate_records(batch, target, field).persist()
+    annotated = annotate_records(spread_small_scan(batch), target, field).persist()
     try:
         if on_error == "fail":
             # Evaluate the check over the whole batch before any sink writes.
-            checked = fail_on_rejects(annotated)
-            forwarded = checked.count()
-            relayed = relayed_metrics(annotated, metric)
-        else:
-            relayed = relayed_metrics(annotated, metric)
-            forwarded = None
+            fail_on_rejects(annotated).count()
+        observation = Observation(f"relay-batch-{batch_id}")
+        relayed = relayed_metrics(annotated, metric).observe(
+            observation, F.count(F.lit(1)).alias("forwarded")
+        )
         if sinks.metric_path is not None:
             out = to_record_layout(relayed, sinks.metric_topic)
             out.write.mode("overwrite").parquet(_batch_dir(sinks.metric_path, batch_id))
@@ -83,9 +82,10 @@ def relay_batch(
                 "overwrite"
             ).parquet(_batch_dir(sinks.quarantine_path, batch_id))
         if sinks.trace_path is not None:
-            trace_lines(relayed).write.mode("overwrite").text(_batch_dir(sinks.trace_path, batch_id))
-        if forwarded is None:
-            forwarded = relayed.count()
+            trace_lines(relayed_metrics(annotated, metric)).write.mode("overwrite").text(
+                _batch_dir(sinks.trace_path, batch_id)
+            )
+        forwarded = observation.get["forwarded"]
         log.info("relay batch %s forwarded %s records", batch_id, forwarded)
         return forwarded
     finally:
