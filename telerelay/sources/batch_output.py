@@ -1,0 +1,35 @@
+"""Write-once folders for per-batch output.
+
+A streaming sink that writes one folder per micro-batch must not repeat a
+batch that is replayed after a failure.  Spark's file commit protocol only
+places data files in the target folder when the whole write commits, and
+marks that with a ``_SUCCESS`` file; a folder holding the marker is
+therefore complete and is left alone, and any other is (re)written.
+Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True if ``folder`` holds a committed write (a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def write_once(spark: SparkSession, folder: str, write: Callable[[DataFrameWriter, str], None], writer: DataFrameWriter) -> bool:
+    """Run ``write(writer, folder)`` in append mode unless ``folder`` is committed.
+
+    Returns whether anything was written.
+    """
+    if is_committed(spark, folder):
+        return False
+    write(writer.mode("append"), folder)
+    return True

@@ -22,6 +22,7 @@ from telerelay.functions.binding import bind
 from telerelay.functions.decimal_text import six_decimal_text
 from telerelay.functions.readings import float_reading, is_nonzero
 from telerelay.settings import DEFAULT_RESULT_TOPIC
+from telerelay.sources.batch_output import write_once
 from telerelay.sources.mqtt import MqttPublisher, publish_results
 
 log = logging.getLogger(__name__)
@@ -66,8 +67,11 @@ def start_average(
         if publisher is not None:
             publish_results(messages, publisher)
         if results_path is not None:
-            messages.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                os.path.join(results_path, f"batch_id={batch_id}")
+            write_once(
+                result.sparkSession,
+                os.path.join(results_path, f"batch_id={batch_id}"),
+                lambda writer, folder: writer.parquet(folder),
+                messages.withColumn("batch_id", F.lit(batch_id)).write,
             )
 
     writer = (

@@ -8,10 +8,10 @@ duration of the batch, then written to up to three sinks:
 * the quarantine, every rejected record with its reason;
 * the trace, one ``key : value`` line per forwarded record.
 
-Folder sinks are written per batch id with overwrite, so a batch replayed
-after a failure replaces its own output instead of repeating it; together
-with the checkpointed source offsets a restart neither loses nor repeats
-records.  Under the ``"fail"`` policy a batch holding a rejected record
+Folder sinks are written once per batch id: a batch replayed after a
+failure finds its committed folders and does not write them again, so
+together with the checkpointed source offsets a restart neither loses nor
+repeats records.  Under the ``"fail"`` policy a batch holding a rejected record
 raises before any sink commits, and the query stops.
 """
 
@@ -33,6 +33,7 @@ from telerelay.operators.feed import (
     trace_lines,
 )
 from telerelay.settings import DEFAULT_BUCKET, DEFAULT_FIELD, DEFAULT_METRIC, METRIC_TOPIC, Bucket
+from telerelay.sources.batch_output import write_once
 from telerelay.sources.broker import BrokerSettings, spread_small_scan, to_record_layout, write_topic
 
 log = logging.getLogger(__name__)
@@ -53,6 +54,14 @@ def _batch_dir(base: str, batch_id: int) -> str:
     return os.path.join(base, f"batch_id={batch_id}")
 
 
+def _parquet(writer, folder: str) -> None:
+    writer.parquet(folder)
+
+
+def _text(writer, folder: str) -> None:
+    writer.text(folder)
+
+
 def relay_batch(
     batch: DataFrame,
     batch_id: int,
@@ -72,19 +81,22 @@ def relay_batch(
         relayed = relayed_metrics(annotated, metric).observe(
             observation, F.count(F.lit(1)).alias("forwarded")
         )
+        spark = batch.sparkSession
+        wrote = True
         if sinks.metric_path is not None:
             out = to_record_layout(relayed, sinks.metric_topic)
-            out.write.mode("overwrite").parquet(_batch_dir(sinks.metric_path, batch_id))
+            wrote = write_once(spark, _batch_dir(sinks.metric_path, batch_id), _parquet, out.write)
         else:
             write_topic(relayed, sinks.metric_topic, settings=sinks.metric_settings)
         if sinks.quarantine_path is not None:
-            quarantine(annotated).withColumn("batch_id", F.lit(batch_id)).write.mode(
-                "overwrite"
-            ).parquet(_batch_dir(sinks.quarantine_path, batch_id))
+            rejects = quarantine(annotated).withColumn("batch_id", F.lit(batch_id))
+            write_once(spark, _batch_dir(sinks.quarantine_path, batch_id), _parquet, rejects.write)
         if sinks.trace_path is not None:
-            trace_lines(relayed_metrics(annotated, metric)).write.mode("overwrite").text(
-                _batch_dir(sinks.trace_path, batch_id)
-            )
+            lines = trace_lines(relayed_metrics(annotated, metric))
+            write_once(spark, _batch_dir(sinks.trace_path, batch_id), _text, lines.write)
+        if not wrote:
+            log.info("relay batch %s was already written", batch_id)
+            return 0
         forwarded = observation.get["forwarded"]
         log.info("relay batch %s forwarded %s records", batch_id, forwarded)
         return forwarded

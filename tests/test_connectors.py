@@ -83,3 +83,15 @@ def test_write_metric_stream_job(spark):
     got = sorted(tuple(r) for r in jobs.write_metric_stream(spark, folder).collect())
     want = sorted(("velocity", r.key, r.value) for r in jobs.bridge_job(spark, folder).collect())
     assert got == want
+
+
+def test_batch_folders_are_written_once(spark, scratch):
+    from telerelay.sources.batch_output import is_committed, write_once
+
+    folder = os.path.join(scratch, "batch_id=0")
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert not is_committed(spark, folder)
+    assert write_once(spark, folder, lambda w, p: w.parquet(p), df.write)
+    assert is_committed(spark, folder)
+    assert not write_once(spark, folder, lambda w, p: w.parquet(p), df.write)
+    assert spark.read.parquet(folder).count() == 2
