@@ -179,6 +179,15 @@ def trace_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.trace_lines(_relayed(spark, tables_dir))
 
 
+def object_velocity_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.object_velocity_averages(change_feed(spark, tables_dir))
+
+
+def feed_retry_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_topic(spark, CHANGE_FEED_TOPIC, path=_path(tables_dir, "change_feed"))
+    return reports.feed_retry_counts(raw)
+
+
 def metric_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.metric_reading_counts(metric_topic(spark, tables_dir))
 

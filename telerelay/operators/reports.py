@@ -118,3 +118,48 @@ def bucket_feed_counts(records: DataFrame, field: str = DEFAULT_FIELD) -> DataFr
         F.count_distinct("object_id").alias("objects"),
         F.count_if(ok).alias("velocity_ok"),
     )
+
+
+def object_velocity_averages(
+    records: DataFrame, target: Bucket = DEFAULT_BUCKET, field: str = DEFAULT_FIELD
+) -> DataFrame:
+    """Running mean per object of the target bucket, by the relay's rules.
+
+    Each relayed six-decimal text is read back as a 32-bit float and zero
+    readings are dropped, exactly as for the bucket-wide mean; objects
+    without a remaining reading give no row.  The grouping key is the
+    object, and every task pre-aggregates to one row per object, so an
+    object holding a large share of the feed costs one row per task in the
+    shuffle.
+    """
+    from telerelay.functions.decimal_text import six_decimal_text
+    from telerelay.functions.readings import is_nonzero, relayed_text_reading
+    from telerelay.operators.feed import is_relayed
+
+    annotated = annotate_records(records, target, field).filter(is_relayed())
+    readings = bind(annotated.select("object_id", "value_text"), reading=relayed_text_reading(F.col("value_text")))
+    means = readings.filter(is_nonzero(F.col("reading"))).groupBy("object_id").agg(
+        F.avg("reading").alias("avg_velocity"), F.count(F.lit(1)).alias("readings")
+    )
+    return means.select("object_id", "readings", "avg_velocity", six_decimal_text(F.col("avg_velocity")).alias("payload"))
+
+
+def feed_retry_counts(records: DataFrame) -> DataFrame:
+    """Producer retries per partition of a captured topic.
+
+    Replayed copies of one broker record (same topic, partition, offset)
+    are collapsed first; a retry is then a record whose key, value and
+    create time repeat those of an earlier offset in the same partition.
+    Output: topic, partition, records (distinct broker records) and retries.
+    Both steps are aggregates with per-task partial results.
+    """
+    distinct = records.select("topic", "partition", "offset", "key", "value", "timestamp").dropDuplicates(
+        ["topic", "partition", "offset"]
+    )
+    sends = distinct.groupBy("topic", "partition", "key", "value", "timestamp").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    return sends.groupBy("topic", "partition").agg(
+        F.sum("copies").cast("bigint").alias("records"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("retries"),
+    )

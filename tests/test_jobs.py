@@ -143,3 +143,31 @@ def test_watched_rows_land_in_their_topics(spark, scratch):
     written = spark.read.parquet(path)
     got = Counter((r.topic, r.value.decode()) for r in written.collect())
     assert got == Counter((r.key, r.value) for r in relayed.collect())
+
+
+def test_object_velocity_averages(spark, folder, annotated):
+    per_object = defaultdict(list)
+    for a in annotated:
+        if a["in_target"] and a["value_text"] is not None:
+            r = bf.float_reading(a["value_text"])
+            if r != 0:
+                per_object[a["object_id"]].append(r)
+    got = {r.object_id: r for r in jobs.object_velocity_averages(spark, folder).collect()}
+    assert set(got) == set(per_object)
+    for obj, values in per_object.items():
+        assert got[obj].readings == len(values)
+        assert math.isclose(got[obj].avg_velocity, bf.mean(values), rel_tol=1e-12)
+        assert got[obj].payload == bf.six_decimal_text(got[obj].avg_velocity)
+
+
+def test_feed_retry_counts(spark, folder):
+    records = {}
+    for r in arrow_rows(folder, "change_feed"):
+        records[(r["topic"], r["partition"], r["offset"])] = r
+    sends = Counter((t, p, r["key"], r["value"], r["timestamp"]) for (t, p, _), r in records.items())
+    want = defaultdict(lambda: [0, 0])
+    for (t, p, *_), n in sends.items():
+        want[(t, p)][0] += n
+        want[(t, p)][1] += n - 1
+    got = {(r.topic, r.partition): [r.records, r.retries] for r in jobs.feed_retry_counts(spark, folder).collect()}
+    assert got == dict(want)
