@@ -31,7 +31,7 @@ def assign_triggers(records: DataFrame, max_offsets_per_trigger: int) -> tuple[D
     triggers = max(1, math.ceil(total / max_offsets_per_trigger))
     tagged = records.join(spans, ["topic", "partition"]).withColumn(
         "trigger",
-        F.floor((F.col("offset") - F.col("first_offset")) * F.lit(triggers) / F.col("span")).cast("bigint"),
+        F.expr(f"(`offset` - first_offset) * {triggers}L div span"),
     )
     return tagged, triggers
 
