@@ -60,3 +60,21 @@ def test_filter_bucket_ignores_bodies(spark):
     df = spark.createDataFrame(rows, "key string, value string, partition int, offset long")
     got = sorted(r.offset for r in filter_bucket(df, Bucket("groups", "vehicle-monitoring", "can-logger")).collect())
     assert got == [1, 2]
+
+
+def test_filter_records_takes_any_column_predicate(spark):
+    from telerelay.operators.records import filter_records, key_contains, value_contains
+
+    # Made-up records, including null key and value and the text null.
+    rows = [("a/buckets/rw:x", '{"velocity":1}', 0, 1), ("a/buckets/ro:x", "null", 0, 2),
+            (None, '{"velocity":2}', 0, 3), ("a/buckets/rw:y", None, 0, 4), ("", "", 0, 5)]
+    df = spark.createDataFrame(rows, "key string, value string, partition int, offset long")
+    assert sorted(r.offset for r in filter_records(df, key_contains, "/buckets/rw:").collect()) == [1, 4]
+    assert sorted(r.offset for r in filter_records(df, value_contains, "velocity").collect()) == [1, 3]
+
+    def longer_than(n, key, value):
+        from pyspark.sql import functions as F
+
+        return F.length(key) + F.length(value) > n
+
+    assert sorted(r.offset for r in filter_records(df, longer_than, 17).collect()) == [1, 2]
