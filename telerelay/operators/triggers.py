@@ -81,23 +81,18 @@ def means_per_trigger(
 
     Output: trigger, readings so far, avg_velocity, topic and payload.  A
     trigger whose records hold no reading republishes the previous mean;
-    triggers before the first reading publish nothing.
+    triggers before the first reading publish nothing.  A trigger that
+    receives no record at all does not run, as in Structured Streaming, so
+    the output never has more rows than the input has records.
     """
-    tagged, triggers = assign_triggers(records, max_offsets_per_trigger)
+    tagged, _ = assign_triggers(records, max_offsets_per_trigger)
     text = tagged.select("trigger", F.col("value").cast("string").alias("value"))
-    per_trigger = (
-        bind(text, velocity=float_reading(F.col("value")))
-        .filter(is_nonzero(F.col("velocity")))
-        .groupBy("trigger")
-        .agg(F.sum("velocity").alias("total"), F.count(F.lit(1)).alias("n"))
-    )
-    spark = records.sparkSession
-    every = spark.range(triggers).withColumnRenamed("id", "trigger")
-    filled = every.join(per_trigger, "trigger", "left").select(
-        "trigger",
-        (F.col("trigger") / F.lit(_BLOCK)).cast("bigint").alias("block"),
-        F.coalesce("n", F.lit(0)).alias("n"),
-        "total",
+    readings = bind(text, velocity=float_reading(F.col("value")))
+    counted = F.when(is_nonzero(F.col("velocity")), F.col("velocity"))
+    filled = (
+        readings.groupBy("trigger")
+        .agg(F.sum(counted).alias("total"), F.count(counted).alias("n"))
+        .withColumn("block", F.expr(f"trigger div {_BLOCK}"))
     )
     running = _running_totals(filled)
     published = running.filter(F.col("readings") > 0).withColumn(

@@ -29,19 +29,23 @@ def test_means_per_trigger_match_replay(spark):
     for r in rows:
         k = (r["topic"], r["partition"])
         t = (r["offset"] - first[k]) * n_triggers // span[k]
+        by_trigger[t]
         v = bf.float_reading(None if r["value"] is None else r["value"].decode())
         if v is not None and v != 0:
             by_trigger[t].append(v)
     seen = []
     for t in range(n_triggers):
-        seen += by_trigger.get(t, [])
+        if t not in by_trigger:
+            assert t not in got
+            continue
+        seen += by_trigger[t]
         if not seen:
             assert t not in got
             continue
         assert got[t].readings == len(seen)
         assert math.isclose(got[t].avg_velocity, bf.mean(seen), rel_tol=1e-9)
     final = running_average(drop_zero_readings(decode_metric_records(df))).first()
-    assert math.isclose(got[n_triggers - 1].avg_velocity, final.avg_velocity, rel_tol=1e-12)
+    assert math.isclose(got[max(got)].avg_velocity, final.avg_velocity, rel_tol=1e-12)
 
 
 segment = st.text(alphabet=st.characters(blacklist_characters="/", blacklist_categories=("Cs",)), max_size=6)
@@ -71,3 +75,12 @@ def test_zeros_and_foreign_records_leave_the_mean_unchanged(spark, values, extra
     a = feed_to_average(spark.createDataFrame(base, schema)).collect()
     b = feed_to_average(spark.createDataFrame(base + noise, schema).repartition(3)).collect()
     assert [r.payload for r in a] == [r.payload for r in b]
+
+
+def test_empty_triggers_do_not_publish(spark):
+    # Made-up metric records: offsets 0-9 and 90-99 of one partition, ten per trigger.
+    rows = [(f"{10.0 * (i + 1):.6f}".encode(), "velocity", 0, i) for i in range(10)]
+    rows += [(b"0.000000", "velocity", 0, 90 + i) for i in range(10)]
+    df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long")
+    got = [(r.trigger, r.readings, r.payload) for r in means_per_trigger(df, max_offsets_per_trigger=10).orderBy("trigger").collect()]
+    assert got == [(0, 10, "55.000000"), (9, 10, "55.000000")]
