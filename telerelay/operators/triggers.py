@@ -5,8 +5,8 @@ in proportion to its backlog.  Over a captured topic this is reproduced
 exactly: with ``B`` triggers, a record at position ``i`` of a partition
 spanning ``n`` offsets belongs to trigger ``floor(i * B / n)``.  Per-trigger
 sums and counts are a grouped aggregate (partial per task); the running mean
-is then a cumulative window over the ``B`` trigger rows, which are few
-compared with the records.
+is then a cumulative sum over the triggers that received records, computed
+blockwise so that no single task holds every trigger.
 """
 
 from __future__ import annotations

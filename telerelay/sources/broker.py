@@ -31,8 +31,6 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-_SECRET_KEYS = ("truststore_password", "keystore_password", "key_password")
-
 
 @dataclass(frozen=True)
 class BrokerSettings:
