@@ -171,3 +171,28 @@ def test_feed_retry_counts(spark, folder):
         want[(t, p)][1] += n - 1
     got = {(r.topic, r.partition): [r.records, r.retries] for r in jobs.feed_retry_counts(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_payload_jobs(spark, folder):
+    rows = arrow_rows(folder, "change_feed")
+    want_status = Counter()
+    want_numbers = Counter()
+    for r in rows:
+        value = bf.text(r["value"])
+        if value is None:
+            continue
+        status, number = bf.body_status(value)
+        want_status[(r["partition"], r["offset"], status)] += 1
+        key = bf.text(r["key"])
+        if key is None:
+            continue
+        valid, *parts = bf.decode_key(key)
+        if valid and tuple(parts[:3]) == bf.TARGET and status in ("ok", "null_field"):
+            want_numbers[(r["partition"], r["offset"], bf.six_decimal_text(number))] += 1
+    got_status = Counter(tuple(r) for r in jobs.decode_payloads_job(spark, folder).collect())
+    assert got_status == want_status
+    extracted = Counter((r.partition, r.offset, bf.six_decimal_text(r.velocity)) for r in jobs.extract_metric_job(spark, folder).collect())
+    assert extracted == want_numbers
+    encoded = Counter((r.partition, r.offset, r.value) for r in jobs.encode_metric_records_job(spark, folder).collect())
+    assert encoded == want_numbers
+    assert {r.key for r in jobs.encode_metric_records_job(spark, folder).collect()} <= {"velocity"}
