@@ -148,18 +148,20 @@ def feed_retry_counts(records: DataFrame) -> DataFrame:
     """Producer retries per partition of a captured topic.
 
     Replayed copies of one broker record (same topic, partition, offset)
-    are collapsed first; a retry is then a record whose key, value and
-    create time repeat those of an earlier offset in the same partition.
-    Output: topic, partition, records (distinct broker records) and retries.
-    Both steps are aggregates with per-task partial results.
+    count once; a retry is then a record whose key, value and create time
+    repeat those of an earlier offset in the same partition.  Output: topic,
+    partition, records (distinct broker records) and retries.
+
+    Copies of a record share every column, so hashing on (topic, partition,
+    key, value, timestamp) co-locates both the copies and the retries: the
+    records cross the network once, and both groupings below reuse that
+    partitioning.  Only one row per partition and task crosses it again.
     """
-    distinct = records.select("topic", "partition", "offset", "key", "value", "timestamp").dropDuplicates(
-        ["topic", "partition", "offset"]
-    )
-    sends = distinct.groupBy("topic", "partition", "key", "value", "timestamp").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    return sends.groupBy("topic", "partition").agg(
-        F.sum("copies").cast("bigint").alias("records"),
-        F.sum(F.col("copies") - 1).cast("bigint").alias("retries"),
+    send = ["topic", "partition", "key", "value", "timestamp"]
+    keyed = records.select(*send, "offset").repartition(*send)
+    per_record = keyed.groupBy(*send, "offset").agg(F.count(F.lit(1)).alias("copies"))
+    per_send = per_record.groupBy(*send).agg(F.count(F.lit(1)).alias("records"))
+    return per_send.groupBy("topic", "partition").agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum(F.col("records") - 1).cast("bigint").alias("retries"),
     )
