@@ -112,6 +112,7 @@ def with_body_status(
     number: str = "number",
     document: str | None = None,
     known_fields=None,
+    with_number: bool = True,
 ) -> DataFrame:
     """Add the body ``status`` and the field as a double (``number``).
 
@@ -123,7 +124,9 @@ def with_body_status(
     minus sign), and the parse results are bound as columns so later
     filters never re-evaluate them.  ``document`` names a column already
     holding :func:`wrapped_document` of the value, to parse only once when
-    several fields of one body are classified.
+    several fields of one body are classified.  With ``with_number=False``
+    only the status is added (a generator always runs, so an unused number
+    would still be computed).
     """
     v = F.col(value)
     if document is None:
@@ -140,6 +143,8 @@ def with_body_status(
     st = _status(v, ~F.col("_parsed"), member)
     if when is not None:
         st = F.when(F.coalesce(when, F.lit(False)), st)
+    if not with_number:
+        return bind(staged, **{status: st}).drop("_doc", "_member", "_parsed")
     staged = bind(staged, **{status: st, "_number": F.try_variant_get(member, "$", "double")})
     rewritten = wrapped_document(F.regexp_replace(v, F.lit(_NEGATIVE_ZERO), F.lit("-0e0")))
     signed_zero = F.try_variant_get(_member(rewritten, field, known_fields), "$", "double")

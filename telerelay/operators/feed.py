@@ -66,7 +66,7 @@ def filter_bucket(records: DataFrame, target: Bucket = DEFAULT_BUCKET) -> DataFr
 
 def decode_payloads(records: DataFrame, field: str = DEFAULT_FIELD) -> DataFrame:
     """Body status of every record with a value, for one top-level field."""
-    with_status = with_body_status(records.filter(F.col("value").isNotNull()), field)
+    with_status = with_body_status(records.filter(F.col("value").isNotNull()), field, with_number=False)
     return with_status.select("partition", "offset", "status")
 
 

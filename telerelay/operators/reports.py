@@ -113,7 +113,7 @@ def bucket_feed_counts(records: DataFrame, field: str = DEFAULT_FIELD) -> DataFr
         records.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
     ).filter(F.col("valid_key"))
     ok = F.col("status") == F.lit("ok")
-    return with_body_status(decoded, field).groupBy("scope", "scope_id", "bucket_id").agg(
+    return with_body_status(decoded, field, with_number=False).groupBy("scope", "scope_id", "bucket_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("object_id").alias("objects"),
         F.count_if(ok).alias("velocity_ok"),
