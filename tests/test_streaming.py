@@ -102,3 +102,30 @@ def test_fail_fast_stream_writes_nothing(spark, scratch):
     assert not os.path.exists(sinks.metric_path) or not any(
         n.endswith(".parquet") for _, _, files in os.walk(sinks.metric_path) for n in files
     )
+
+
+def test_relay_resumes_on_new_files(spark, scratch):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(tables("odd"), "change_feed.parquet"))
+    source = os.path.join(scratch, "feed")
+    os.makedirs(source)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(source, "part-0.parquet"))
+    run = os.path.join(scratch, "relay")
+    sinks = BridgeSinks(metric_path=os.path.join(run, "out"))
+
+    def drain():
+        feed = read_change_feed(spark, path=source, stream=True)
+        q = start_bridge(feed, sinks, os.path.join(run, "cp"), trigger={"availableNow": True})
+        q.awaitTermination()
+
+    drain()
+    first = read_topic(spark, "velocity", path=sinks.metric_path).count()
+    pq.write_table(table.slice(half), os.path.join(source, "part-1.parquet"))
+    drain()
+    out = read_topic(spark, "velocity", path=sinks.metric_path)
+    got = sorted((r.key.decode(), r.value.decode()) for r in out.collect())
+    batch = relay(read_change_feed(spark, path=os.path.join(tables("odd"), "change_feed.parquet")))
+    assert 0 < first < len(got)
+    assert got == sorted((r.key, r.value) for r in batch.collect())
