@@ -29,7 +29,7 @@ from telerelay.settings import (
     configure,
     new_run_dir,
 )
-from telerelay.sources.broker import read_change_feed, read_metric_stream, read_topic
+from telerelay.sources.broker import read_change_feed, read_metric_stream, read_topic, write_topic
 from telerelay.sources.mqtt import MqttPublisher, RecordingClientFactory, read_recorded_calls
 from telerelay.sources.mqtt import publish_results as publish
 from telerelay.streaming.average_stream import start_average
@@ -70,8 +70,6 @@ def write_metric_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the relay's output to a stand-in metric topic and read it back."""
     folder = new_run_dir(spark, "metric-topic")
     relayed = _relayed(spark, tables_dir).select("key", "value")
-    from telerelay.sources.broker import write_topic
-
     write_topic(relayed, METRIC_TOPIC, path=folder)
     back = read_topic(spark, METRIC_TOPIC, path=folder)
     return back.select(

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
 from pyspark.sql import functions as F
 
 from telerelay.functions.binding import bind
 from telerelay.functions.decimal_text import six_decimal_text
 from telerelay.functions.readings import relayed_text_reading
-from telerelay.operators.metrics import average_messages, drop_empty_results, drop_zero_readings, running_average
+from telerelay.operators.metrics import (
+    average_messages,
+    drop_empty_results,
+    drop_zero_readings,
+    running_average,
+)
 from telerelay.plans.bridge import relay
 from telerelay.settings import (
     DEFAULT_BUCKET,
