@@ -105,6 +105,11 @@ def feed_resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.resume_positions(raw, feed_commits(spark, tables_dir))
 
 
+def feed_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_topic(spark, CHANGE_FEED_TOPIC, path=_path(tables_dir, "change_feed"))
+    return delivery.event_lag(raw)
+
+
 def bridge_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relay only the records at or after each partition's committed stop position."""
     pending = delivery.pending_records(change_feed(spark, tables_dir), feed_commits(spark, tables_dir))

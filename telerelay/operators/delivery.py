@@ -9,7 +9,7 @@ otherwise.  The feed itself is never collected or broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RECORD_ID = ("topic", "partition", "offset")
@@ -93,3 +93,47 @@ def next_commits(relayed_positions: DataFrame, committed_at=None) -> DataFrame:
     return relayed_positions.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("next_offset")
     ).withColumn("committed_at", when)
+
+
+_LAG_BLOCK = 4096
+
+
+def event_lag(records: DataFrame, late_after_seconds: float = 60.0) -> DataFrame:
+    """How far create times run behind within each partition of a topic.
+
+    A record's lag is the latest create time among records at lower offsets
+    of its partition minus its own create time (0 when nothing earlier is
+    later).  Output per (topic, partition): records (rows, repeats included),
+    late_records (lag above ``late_after_seconds``) and max_lag_seconds.
+
+    The running maximum is computed blockwise over offsets: per-block
+    maxima, a window over those few block rows for everything before a
+    block, and a window per block for the rows inside it, so no task holds a
+    whole partition however large it is.
+    """
+    ts = F.col("timestamp")
+    rows = records.select("topic", "partition", "offset", ts.alias("ts")).withColumn(
+        "block", F.expr(f"`offset` div {_LAG_BLOCK}")
+    )
+    blocks = rows.groupBy("topic", "partition", "block").agg(F.max("ts").alias("block_max"))
+    before_block = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = blocks.select(
+        "topic", "partition", "block", F.max("block_max").over(before_block).alias("carried_max")
+    )
+    inside = Window.partitionBy("topic", "partition", "block").orderBy("offset").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    lagged = rows.withColumn("inside_max", F.max("ts").over(inside)).join(
+        carried, ["topic", "partition", "block"]
+    )
+    latest_before = F.greatest(F.col("inside_max"), F.col("carried_max"))
+    lag = F.greatest(
+        F.coalesce(latest_before.cast("double") - F.col("ts").cast("double"), F.lit(0.0)), F.lit(0.0)
+    )
+    return lagged.withColumn("lag", lag).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("lag") > F.lit(late_after_seconds)).alias("late_records"),
+        F.max("lag").alias("max_lag_seconds"),
+    )

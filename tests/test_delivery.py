@@ -100,3 +100,30 @@ def test_resume_and_commit_round(spark, scratch):
 
     both = commits.unionByName(spark.read.parquet(log).select(*commits.columns))
     assert pending_records(feed, both).count() == 0
+
+
+def test_event_lag(spark):
+    for name in ["odd", "sf0.01"]:
+        folder = tables(name)
+        rows = arrow_rows(folder, "change_feed")
+        parts = defaultdict(list)
+        for r in rows:
+            parts[(r["topic"], r["partition"])].append((r["offset"], r["timestamp"]))
+        want = {}
+        for k, recs in parts.items():
+            by_offset = defaultdict(list)
+            for off, ts in recs:
+                by_offset[off].append(ts)
+            latest = None
+            late, worst = 0, 0.0
+            for off in sorted(by_offset):
+                for ts in by_offset[off]:
+                    lag = max(0.0, (latest - ts).total_seconds()) if latest is not None else 0.0
+                    late += lag > 60
+                    worst = max(worst, lag)
+                for ts in by_offset[off]:
+                    latest = ts if latest is None else max(latest, ts)
+            want[k] = (len(recs), late, round(worst, 6))
+        got = {(r.topic, r.partition): (r.records, r.late_records, round(r.max_lag_seconds, 6))
+               for r in jobs.feed_event_lag(spark, folder).collect()}
+        assert got == want
