@@ -127,3 +127,12 @@ def test_event_lag(spark):
         got = {(r.topic, r.partition): (r.records, r.late_records, round(r.max_lag_seconds, 6))
                for r in jobs.feed_event_lag(spark, folder).collect()}
         assert got == want
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from telerelay.operators.targets import bounded_broadcast
+
+    small = spark.range(3)
+    hinted = bounded_broadcast(small, max_rows=3)._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" in hinted
+    assert bounded_broadcast(small, max_rows=2) is small
