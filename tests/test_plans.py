@@ -40,3 +40,10 @@ def test_metric_scan_prunes_columns(spark):
 def test_small_scans_are_spread(spark):
     spread = read_change_feed(spark, path=f"{tables('sf0.01')}/change_feed.parquet")
     assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_only_target_bodies_are_parsed(spark):
+    plan = _plan(relay(_feed(spark)))
+    parse_lines = [line for line in plan.split("\n") if "parseJson(concat({\"a\":" in line]
+    assert parse_lines
+    assert all("CASE WHEN in_target" in line for line in parse_lines if "regexp_replace" not in line)
