@@ -50,6 +50,11 @@ def _single_value(value: Column) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
 
 
+def path_safe(field: str) -> bool:
+    """Whether a member name can be written as a quoted variant path step."""
+    return "\\" not in field and ("'" not in field or '"' not in field)
+
+
 def field_path(field: str) -> str:
     """Variant path of a top-level member of the wrapped body."""
     if "'" not in field:
@@ -82,8 +87,10 @@ def _member(doc: Column, field: str | Column, known_fields=None) -> Column:
     object's members are read as a map.
     """
     if isinstance(field, str):
-        return F.try_variant_get(doc, field_path(field), "variant")
-    if known_fields is not None:
+        if path_safe(field):
+            return F.try_variant_get(doc, field_path(field), "variant")
+        field = F.lit(field)
+    if known_fields is not None and all(path_safe(name) for name in known_fields):
         out = None
         for name in known_fields:
             lookup = F.try_variant_get(doc, field_path(name), "variant")

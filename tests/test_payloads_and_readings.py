@@ -1,3 +1,4 @@
+import json
 import math
 
 from pyspark.sql import functions as F
@@ -114,3 +115,16 @@ def test_odd_metric_topic(spark):
         if v is not None and (v != 0 or math.isnan(v)):
             want.add((row["partition"], row["offset"], "nan" if math.isnan(v) else v))
     assert got == want
+
+
+def test_awkward_field_names(spark):
+    # Made-up member names with quotes, a backslash and a bracket.
+    names = ['it\'s "v"', "back\\slash", "a]b", "velocity"]
+    body = json.dumps({n: i + 1 for i, n in enumerate(names)})
+    df = spark.createDataFrame([(body, n) for n in names], "value string, field string")
+    for i, n in enumerate(names):
+        assert _classify(spark, [body], field=n) == [("ok", float(i + 1))]
+    from telerelay.functions.payloads import with_body_status as wbs
+
+    got = [(r.status, r.number) for r in wbs(df, F.col("field"), known_fields=names).collect()]
+    assert got == [("ok", float(i + 1)) for i in range(len(names))]
