@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from telerelay.functions.binding import bind
 from telerelay.functions.payloads import STATUSES, with_body_status
-from telerelay.functions.readings import float_reading
+from telerelay.functions.readings import float_reading, relayed_text_reading
 from telerelay.operators.feed import annotate_records, with_key_parts
 from telerelay.settings import DEFAULT_BUCKET, DEFAULT_FIELD, Bucket
 
@@ -49,7 +49,7 @@ def feed_stage_counts(
     """
     annotated = annotate_records(records, target, field, drop_null=False)
     not_null = F.col("key").isNotNull() & F.col("value").isNotNull()
-    annotated = bind(annotated, relayed_reading=float_reading(F.col("value_text")))
+    annotated = bind(annotated, relayed_reading=relayed_text_reading(F.col("value_text")))
     relayed_reading = F.col("relayed_reading")
     counts = {
         "records": F.count(F.lit(1)),
