@@ -134,7 +134,11 @@ def with_body_status(
     several fields of one body are classified.  With ``with_number=False``
     only the status is added (a generator always runs, so an unused number
     would still be computed).
+
+    Spark fixes the duplicate-member setting into the parse when the plan is
+    analysed, so the session is configured here, before the plan is built.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.col(value)
     if document is None:
         doc = wrapped_document(v)

@@ -17,6 +17,7 @@ from telerelay.functions.binding import bind
 from telerelay.functions.payloads import RELAYED_STATUSES, with_body_status, wrapped_document
 from telerelay.functions.readings import float_reading, is_nonzero
 from telerelay.operators.feed import drop_nulls, with_key_parts
+from telerelay.settings import configure
 
 BROADCAST_ROW_LIMIT = 100_000
 MAX_FIELD_NAMES = 64
@@ -48,6 +49,7 @@ def watched_relay(records: DataFrame, targets: DataFrame) -> DataFrame:
     key (the target's metric key) and value (six-decimal text).  Each body
     of a watched bucket is parsed once, whatever the number of targets.
     """
+    configure(records.sparkSession)
     watch_rows = enabled_targets(targets)
     watch = bounded_broadcast(watch_rows)
     fields = [r.field for r in watch_rows.select("field").distinct().limit(MAX_FIELD_NAMES + 1).collect()]
