@@ -47,7 +47,8 @@ def watched_relay(records: DataFrame, targets: DataFrame) -> DataFrame:
     ``records`` is the decoded feed.  A record matching several targets
     gives one row per target.  Output: target_id, partition, offset,
     key (the target's metric key) and value (six-decimal text).  Each body
-    of a watched bucket is parsed once, whatever the number of targets.
+    of a watched bucket is parsed once, and classified once per distinct
+    field watched in its bucket, whatever the number of targets.
     """
     configure(records.sparkSession)
     watch_rows = enabled_targets(targets)
@@ -63,12 +64,17 @@ def watched_relay(records: DataFrame, targets: DataFrame) -> DataFrame:
     )
     watched = feed.join(bounded_broadcast(buckets), same_bucket, "left_semi")
     parsed = bind(watched, _wrapped=wrapped_document(F.col("value")))
-    matched = parsed.join(watch, same_bucket, "inner")
+    # Classify and render once per (record, field); targets that watch the
+    # same field of the same bucket share the result.
+    fields_of = watch_rows.select("t_scope", "t_scope_id", "t_bucket_id", "field").distinct()
+    matched = parsed.join(bounded_broadcast(fields_of), same_bucket, "inner")
     with_status = with_body_status(
         matched, F.col("field"), document="_wrapped", known_fields=known
     )
     relayed = with_status.filter(F.col("status").isin(*RELAYED_STATUSES))
-    return with_six_decimal_text(relayed, "number", "text").select(
+    rendered = with_six_decimal_text(relayed, "number", "text")
+    per_target = rendered.join(watch, ["t_scope", "t_scope_id", "t_bucket_id", "field"], "inner")
+    return per_target.select(
         "target_id",
         "partition",
         "offset",
