@@ -196,3 +196,15 @@ def test_payload_jobs(spark, folder):
     encoded = Counter((r.partition, r.offset, r.value) for r in jobs.encode_metric_records_job(spark, folder).collect())
     assert encoded == want_numbers
     assert {r.key for r in jobs.encode_metric_records_job(spark, folder).collect()} <= {"velocity"}
+
+
+def test_error_policies(spark, folder):
+    from telerelay.plans.bridge import relay
+
+    feed_df = jobs.change_feed(spark, folder)
+    kept = Counter(tuple(r) for r in relay(feed_df, on_error="keep").collect())
+    assert kept == Counter(tuple(r) for r in jobs.feed_record_status(spark, folder).collect())
+    dropped = relay(feed_df, on_error="drop").count()
+    assert dropped == sum(1 for _ in jobs.trace_records(spark, folder).collect())
+    with pytest.raises(ValueError):
+        relay(feed_df, on_error="ignore")
