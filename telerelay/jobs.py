@@ -59,10 +59,12 @@ def _relayed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_change_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change feed as read: every record, key and value as text."""
     return change_feed(spark, tables_dir)
 
 
 def read_metric_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metric topic as read: every record, key and value as bytes."""
     return metric_topic(spark, tables_dir)
 
 
@@ -92,20 +94,24 @@ def publish_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_feed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change feed with replayed copies of a broker record removed."""
     raw = read_topic(spark, CHANGE_FEED_TOPIC, path=_path(tables_dir, "change_feed"))
     return delivery.dedupe_deliveries(raw)
 
 
 def feed_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The relay's commit history on the change feed."""
     return spark.read.parquet(_path(tables_dir, "feed_commits"))
 
 
 def feed_resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restart position and pending records of every change-feed partition."""
     raw = read_topic(spark, CHANGE_FEED_TOPIC, path=_path(tables_dir, "change_feed"))
     return delivery.resume_positions(raw, feed_commits(spark, tables_dir))
 
 
 def feed_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late records and the largest create-time lag per change-feed partition."""
     raw = read_topic(spark, CHANGE_FEED_TOPIC, path=_path(tables_dir, "change_feed"))
     return delivery.event_lag(raw)
 
@@ -160,10 +166,12 @@ def average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_to_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published mean velocity of the target bucket, straight from the change feed."""
     return feed_to_average(change_feed(spark, tables_dir))
 
 
 def average_per_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean the averaging job publishes after each trigger of a rate-limited replay."""
     return triggers.means_per_trigger(metric_topic(spark, tables_dir), max_offsets_per_trigger=500)
 
 
@@ -171,35 +179,43 @@ def average_per_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many change-feed records reach each relay stage and body status."""
     return reports.feed_stage_counts(change_feed(spark, tables_dir))
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record the relay rejects, with the reason."""
     return feed.quarantine(feed.annotate_records(change_feed(spark, tables_dir)))
 
 
 def trace_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One 'key : value' line per record the relay forwards."""
     return feed.trace_lines(_relayed(spark, tables_dir))
 
 
 def object_velocity_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running mean velocity per object of the target bucket."""
     return reports.object_velocity_averages(change_feed(spark, tables_dir))
 
 
 def feed_retry_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct records and producer retries per change-feed partition."""
     raw = read_topic(spark, CHANGE_FEED_TOPIC, path=_path(tables_dir, "change_feed"))
     return reports.feed_retry_counts(raw)
 
 
 def metric_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric-topic records by how the averaging job treats their value."""
     return reports.metric_reading_counts(metric_topic(spark, tables_dir))
 
 
 def bucket_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, objects and readable velocities per decoded bucket."""
     return reports.bucket_feed_counts(change_feed(spark, tables_dir))
 
 
 def feed_record_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-null change-feed record annotated by the relay's rules, nothing dropped."""
     return feed.record_status(feed.annotate_records(change_feed(spark, tables_dir)))
 
 
@@ -207,6 +223,7 @@ def feed_record_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_null_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change-feed records with both key and value present."""
     return drop_null_records(change_feed(spark, tables_dir)).select("partition", "offset", "key", "value")
 
 
@@ -217,40 +234,49 @@ def filter_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_bucket_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change-feed records of the target bucket, bodies unexamined."""
     return feed.filter_bucket(change_feed(spark, tables_dir), DEFAULT_BUCKET)
 
 
 def decode_object_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change-feed key decoded into bucket identity and object id."""
     return feed.decode_object_keys(change_feed(spark, tables_dir))
 
 
 def decode_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The velocity status of every change-feed body."""
     return feed.decode_payloads(change_feed(spark, tables_dir))
 
 
 def extract_metric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The velocity of every target-bucket body the relay forwards, as a double."""
     return feed.extract_metric(feed.filter_bucket(change_feed(spark, tables_dir)))
 
 
 def encode_metric_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The relay's metric records with position: key and six-decimal text."""
     extracted = feed.extract_metric(feed.filter_bucket(change_feed(spark, tables_dir)))
     return feed.encode_metric_records(extracted)
 
 
 def decode_metric_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every metric-topic value as a float32 reading widened to double."""
     return metrics.decode_metric_records(metric_topic(spark, tables_dir))
 
 
 def drop_zero_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric-topic readings that are neither null nor zero."""
     return metrics.drop_zero_readings(metrics.decode_metric_records(metric_topic(spark, tables_dir)))
 
 
 def running_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean and count of all non-zero metric-topic readings."""
     readings = metrics.drop_zero_readings(metrics.decode_metric_records(metric_topic(spark, tables_dir)))
     return metrics.running_average(readings)
 
 
 def encode_result_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The averaging job's result message: topic and six-decimal payload."""
     readings = metrics.drop_zero_readings(metrics.decode_metric_records(metric_topic(spark, tables_dir)))
     return metrics.encode_result_messages(metrics.running_average(readings), DEFAULT_RESULT_TOPIC)
 
@@ -259,13 +285,16 @@ def encode_result_messages_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def watch_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of buckets and fields to relay."""
     return spark.read.parquet(_path(tables_dir, "watch_targets"))
 
 
 def watched_metric_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relay rows of every enabled watch target."""
     return targets.watched_relay(change_feed(spark, tables_dir), watch_targets(spark, tables_dir))
 
 
 def watched_metric_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running mean and message of every enabled watch target."""
     relayed = targets.watched_relay(change_feed(spark, tables_dir), watch_targets(spark, tables_dir))
     return targets.watched_averages(relayed, watch_targets(spark, tables_dir))
