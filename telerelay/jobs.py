@@ -185,7 +185,7 @@ def feed_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record the relay rejects, with the reason."""
-    return feed.quarantine(feed.annotate_records(change_feed(spark, tables_dir)))
+    return feed.quarantine(feed.annotate_records(change_feed(spark, tables_dir), with_text=False))
 
 
 def trace_records(spark: SparkSession, tables_dir: str) -> DataFrame:

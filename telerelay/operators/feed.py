@@ -75,6 +75,7 @@ def annotate_records(
     target: Bucket = DEFAULT_BUCKET,
     field: str = DEFAULT_FIELD,
     drop_null: bool = True,
+    with_text: bool = True,
 ) -> DataFrame:
     """Annotate every record with non-null key and value; nothing else is dropped.
 
@@ -82,11 +83,14 @@ def annotate_records(
     records only; other bodies are never parsed), ``number`` (the field as a
     double for relayed statuses) and ``value_text`` (its six-decimal text).
     With ``drop_null=False`` records with a null key or value stay, never in
-    the target.
+    the target.  With ``with_text=False`` only the statuses are added, for
+    consumers such as the quarantine that never read the number.
     """
     kept = drop_nulls(records) if drop_null else records
     decoded = bind(with_key_parts(kept), in_target=in_bucket(target))
-    annotated = with_body_status(decoded, field, when=F.col("in_target"))
+    annotated = with_body_status(decoded, field, when=F.col("in_target"), with_number=with_text)
+    if not with_text:
+        return annotated
     return with_six_decimal_text(annotated, "number", "value_text")
 
 
