@@ -23,9 +23,14 @@ BROADCAST_ROW_LIMIT = 100_000
 MAX_FIELD_NAMES = 64
 
 
+def within_bound(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``small`` for broadcast if it has at most ``max_rows`` rows."""
-    if small.limit(max_rows + 1).count() <= max_rows:
+    if within_bound(small, max_rows):
         return F.broadcast(small)
     return small
 
@@ -52,7 +57,14 @@ def watched_relay(records: DataFrame, targets: DataFrame) -> DataFrame:
     """
     configure(records.sparkSession)
     watch_rows = enabled_targets(targets)
-    watch = bounded_broadcast(watch_rows)
+    # The bucket and (bucket, field) sets below are projections of the
+    # enabled targets, so one row-count check bounds all three.
+    small = within_bound(watch_rows)
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    watch = side(watch_rows)
     fields = [r.field for r in watch_rows.select("field").distinct().limit(MAX_FIELD_NAMES + 1).collect()]
     known = sorted(fields) if len(fields) <= MAX_FIELD_NAMES else None
     buckets = watch_rows.select("t_scope", "t_scope_id", "t_bucket_id").distinct()
@@ -62,12 +74,12 @@ def watched_relay(records: DataFrame, targets: DataFrame) -> DataFrame:
         & (F.col("scope_id") == F.col("t_scope_id"))
         & (F.col("bucket_id") == F.col("t_bucket_id"))
     )
-    watched = feed.join(bounded_broadcast(buckets), same_bucket, "left_semi")
+    watched = feed.join(side(buckets), same_bucket, "left_semi")
     parsed = bind(watched, _wrapped=wrapped_document(F.col("value")))
     # Classify and render once per (record, field); targets that watch the
     # same field of the same bucket share the result.
     fields_of = watch_rows.select("t_scope", "t_scope_id", "t_bucket_id", "field").distinct()
-    matched = parsed.join(bounded_broadcast(fields_of), same_bucket, "inner")
+    matched = parsed.join(side(fields_of), same_bucket, "inner")
     with_status = with_body_status(
         matched, F.col("field"), document="_wrapped", known_fields=known
     )
