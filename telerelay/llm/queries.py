@@ -6,16 +6,22 @@ parameters, to every row and whole text of its table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telerelay.llm.exact_dedup import exact_duplicate_groups
+from telerelay.llm.labelled import labelled_sample
 from telerelay.llm.packing import pack_sequences
+from telerelay.llm.quality import QualityModel, quality_scorer, train_quality
+from telerelay.llm.secret_scan import scan_secrets
 from telerelay.llm.simhash import near_duplicate_groups
 from telerelay.llm.token_pieces import token_pieces
 from telerelay.llm.tokenize import token_decoder, token_encoder, tokenizer_path
+from telerelay.llm.toxicity import toxicity_scorer, train_toxicity
 
 SEQUENCE_TOKENS = 2048
+LEAST_QUALITY = 0.3
+LEAST_TOXICITY = 0.7
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +60,46 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document (3-word shingles, 3 bits)."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle=3, radius=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions of credentials in every document, with a count per known form."""
+    found = scan_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[number(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def held_out(fold: int, folds: int) -> Column:
+    """Whether a document's labels are kept from training, by the CRC-32 of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The quality classifier, from at most 6000 labelled texts outside the held-out fold."""
+    usable = ~held_out(0, 5)
+    share = labels.where(usable).agg(F.avg("quality")).first()[0]
+    return train_quality(*labelled_sample(docs, labels, "quality", usable, 3000, 3000), 0.5 if share is None else share)
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; 0.3 and more is good enough to keep."""
+    docs = read_table(spark, tables_dir, "documents")
+    score = quality_scorer(spark, fit_quality(docs, read_table(spark, tables_dir, "labels")))
+    scores = docs.select("doc_id", held_out(0, 5).alias("held_out"), score("text").alias("score"))
+    return scores.select("*", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from at most 4000 labelled texts; 0.7 and more is toxic."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = train_toxicity(*labelled_sample(docs, labels, "toxic", ~held_out(1, 3), 2600, 1400))
+    score = toxicity_scorer(spark, model)
+    scores = docs.select("doc_id", held_out(1, 3).alias("held_out"), score("text").alias("score"))
+    return scores.select("*", (F.col("score") >= LEAST_TOXICITY).cast("int").alias("predicted"))
