@@ -127,16 +127,15 @@ def compile_merges(pairs: np.ndarray, n_tokens: int, base: np.ndarray) -> tuple[
     Returns (state after each token, arc class of each token, packed bit table).
     State 0 is the start, from which every token leaves.
     """
-    allowed = np.zeros((1024, 1024), bool)
+    allowed = np.zeros((1024, 128), np.uint8)  # bits; arc class c is bit 7 - c % 8 of byte c // 8
     state_after, arc_class = np.zeros(n_tokens, np.int32), np.zeros(n_tokens, np.int32)
     state_after[base], arc_class[base] = 1, 1  # class 0 is of tokens that no text produces
-    allowed[:2, 1] = True
+    allowed[:2, 0] = 64  # class 1
     states, classes = 2, 2
     state_uses, class_uses = [0, len(base)] + [0] * len(pairs), [0, len(base)] + [0] * len(pairs)
     for u, v, w in pairs.tolist():
-        if states == len(allowed) or classes == allowed.shape[1]:
-            rows, columns = len(allowed) * (states == len(allowed)), allowed.shape[1] * (classes == allowed.shape[1])
-            allowed = np.pad(allowed, ((0, rows // 2), (0, columns // 2)))
+        if states == len(allowed) or classes == allowed.shape[1] * 8:
+            allowed = np.pad(allowed, ((0, len(allowed) // 2), (0, allowed.shape[1] // 2)))
         before = int(state_after[u])
         if state_uses[before] > 1 or u == v:
             allowed[states] = allowed[before]
@@ -146,19 +145,21 @@ def compile_merges(pairs: np.ndarray, n_tokens: int, base: np.ndarray) -> tuple[
             states += 1
         own = int(arc_class[v])
         if class_uses[own] > 1:
-            allowed[:, classes] = allowed[:, own]
+            copied = (allowed[:, own >> 3] >> (7 - own % 8)) & 1
+            allowed[:, classes >> 3] |= copied << (7 - classes % 8)
             arc_class[v] = classes
             class_uses[own] -= 1
             class_uses[classes] = 1
             classes += 1
-        reachable = allowed[state_after[u], arc_class[v]]
-        allowed[state_after[u], arc_class[v]] = False
+        row, byte, bit = int(state_after[u]), int(arc_class[v]) >> 3, 128 >> int(arc_class[v]) % 8
+        reachable = allowed[row, byte] & bit
+        allowed[row, byte] &= 255 - bit
         # In a run of equal tokens the merged one is followed by what could follow before.
         state_after[w] = before if u == v else state_after[v]
         arc_class[w] = arc_class[u] if reachable else 0
         state_uses[state_after[w]] += 1
         class_uses[arc_class[w]] += 1
-    return state_after, arc_class, np.packbits(allowed[:states, :classes], axis=1)
+    return state_after, arc_class, allowed[:states, : -(-classes // 8)].copy()
 
 
 def load_automaton(path: str) -> BpeAutomaton:

@@ -32,6 +32,7 @@ LEAST_COUNT = 20
 HIDDEN = 32
 EPOCHS = 60
 BATCH = 64
+SLICE_BYTES = 1 << 20  # a text's words take some 50 times its size while they are pooled
 REPEAT, OTHER = 0, 1  # the first words of each vocabulary
 SHAPES = ((re.compile(r"[^\W\d_]*[^\WA-Z\d_][^\W\d_]*"), "a"), (re.compile(r"[A-Z]+"), "A"), (re.compile(r"\d+"), "0"))
 
@@ -162,7 +163,7 @@ def quality_scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
-            parts = text_slices(pa.record_batch([texts], ["text"]), "text")
+            parts = text_slices(pa.record_batch([texts], ["text"]), "text", SLICE_BYTES)
             scores = [shared.value.probabilities(part.column(0)) for part in parts]
             yield pa.array(np.concatenate([np.zeros(0), *scores]))
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telerelay.llm.embedding_dedup import near_duplicate_vectors
 from telerelay.llm.exact_dedup import exact_duplicate_groups
 from telerelay.llm.labelled import labelled_sample
 from telerelay.llm.packing import pack_sequences
+from telerelay.llm.passage_dedup import remove_repeated_passages
 from telerelay.llm.quality import QualityModel, quality_scorer, train_quality
 from telerelay.llm.secret_scan import scan_secrets
 from telerelay.llm.simhash import near_duplicate_groups
@@ -103,3 +105,17 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = toxicity_scorer(spark, model)
     scores = docs.select("doc_id", held_out(1, 3).alias("held_out"), score("text").alias("score"))
     return scores.select("*", (F.col("score") >= LEAST_TOXICITY).cast("int").alias("predicted"))
+
+
+def find_near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings of the same label with a cosine of 0.93 or more."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), least_cosine=0.93)
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    found = remove_repeated_passages(read_table(spark, tables_dir, "documents"), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["stop"] - r["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
