@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from telerelay.llm.ragged import offsets_of, run_indices, text_slices
 from telerelay.llm.suffix_array import repeated_starts, words_at_every_byte
@@ -99,6 +100,8 @@ def cut_fragments(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, fragments in zip(*(batch.column(c) for c in ("doc_id", "text", "fragments"))):
+                if not fragments.is_valid:
+                    continue
                 data = text.as_py().encode()
                 found: dict[tuple, list[int]] = {}
                 listed = fragments.values
@@ -193,13 +196,14 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
         if held:
             yield from repeats_in_set(rows, length)
 
-    cut = cut_fragments(docs.join(listed, "doc_id"), length)
+    # Left as it is in the join that removes the ranges, so that texts are shuffled once for both.
+    cut = cut_fragments(docs.join(listed, "doc_id", "left"), length)
     found = cut.repartition("group").sortWithinPartitions("group").mapInArrow(
         search, "doc_id long, start long, stop long, digest binary, alone boolean"
     )
-    single = found.where("digest is not null")
-    again = single.groupBy("digest").agg(F.count("*").alias("sets")).where("sets > 1")
-    across = single.where("alone").join(again, "digest")
+    # A digest has at most one row per set of its anchor.
+    sets_with = F.count("*").over(Window.partitionBy("digest"))
+    across = found.where("digest is not null").withColumn("sets", sets_with).where("alone and sets > 1")
     return found.where("digest is null").select("doc_id", "start", "stop").union(across.select("doc_id", "start", "stop"))
 
 

@@ -29,8 +29,8 @@ from telerelay.llm.ragged import offsets_of, run_indices, text_slices
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # White space beside a space, as the members of a character class.
 WHITE_SPACE = r"\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-PIECES_KEPT = 600_000
-SLICE_BYTES = 12 << 20
+PIECES_KEPT = 400_000
+SLICE_BYTES = 8 << 20
 
 
 def tokenizer_path(name: str) -> str:
