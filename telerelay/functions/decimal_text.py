@@ -13,7 +13,8 @@ codegen:
   (Dekker's two-product with a Veltkamp split), so the half-up decision
   compares two exact doubles;
 * doubles at or above ``2**53`` are integers and are printed exactly up to
-  ``2**116`` through a decimal of the two exact halves ``hi * 2**62 + lo``.
+  ``2**116`` through a decimal of the two exact halves ``hi * 2**62 + lo``, and
+  beyond as groups of nine digits.
 """
 
 from __future__ import annotations
@@ -40,6 +41,35 @@ def is_negative(x: Column) -> Column:
     ).otherwise(F.lit(False))
 
 
+def _huge_integer_text(a: Column) -> Column:
+    """All digits of a finite double of at least 2**116, which no decimal type holds.
+
+    The double is a 54-bit integer times a power of two.  The integer is kept
+    as groups of nine digits, lowest first, and doubled up to 20 times a step.
+    """
+    twos = F.when(a < _lit(float("inf")), F.floor(F.log2(a)) - 53).otherwise(F.lit(0)).cast("int")
+    whole = (a / F.pow(_lit(2.0), twos)).cast("bigint")
+    group = F.lit(10**9).cast("bigint")
+    start = F.array(whole % group, F.floor(whole / group).cast("bigint"))
+
+    def times(groups: Column, factor: Column) -> Column:
+        state = F.struct(F.lit(0).cast("bigint").alias("carry"), F.array().cast("array<bigint>").alias("done"))
+        return F.aggregate(
+            groups,
+            state,
+            lambda s, g: F.struct(
+                F.floor((g * factor + s["carry"]) / group).cast("bigint").alias("carry"),
+                F.concat(s["done"], F.array((g * factor + s["carry"]) % group)).alias("done"),
+            ),
+            lambda s: F.concat(s["done"], F.array(s["carry"])),
+        )
+
+    steps = F.transform(F.sequence(F.lit(0), F.floor(twos / 20).cast("int")), lambda i: F.least(F.lit(20), twos - 20 * i))
+    groups = F.aggregate(steps, start, lambda g, step: times(g, F.pow(_lit(2.0), step).cast("bigint")))
+    digits = F.array_join(F.transform(F.reverse(groups), lambda g: F.lpad(g.cast("string"), 9, "0")), "")
+    return F.regexp_replace(digits, "^0+", "")
+
+
 def six_decimal_text(x: Column) -> Column:
     """Render a double column as plain text with exactly six decimals.
 
@@ -78,8 +108,7 @@ def six_decimal_text(x: Column) -> Column:
     magnitude = (
         F.when(a < _lit(_TWO_53), small)
         .when(a < _lit(_TWO_116), big)
-        # Beyond 2**116 no decimal(38) holds the integer; Java prints its digits.
-        .otherwise(F.format_string("%.6f", a))
+        .otherwise(F.concat(_huge_integer_text(a), F.lit(".000000")))
     )
     sign = F.when(is_negative(x), F.lit("-")).otherwise(F.lit(""))
     return (

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telerelay.operators import delivery, feed, metrics, reports, targets, triggers
+from telerelay.operators import delivery, feed, metrics, reports, targets
 from telerelay.operators.records import drop_null_records, filter_records, key_contains
 from telerelay.plans.average import average_job_plan, feed_to_average
 from telerelay.plans.bridge import relay
@@ -30,25 +30,30 @@ from telerelay.settings import (
     new_run_dir,
 )
 from telerelay.sources.broker import read_change_feed, read_metric_stream, read_topic, write_topic
+from telerelay.sources.folders import make_folder
 from telerelay.sources.mqtt import MqttPublisher, RecordingClientFactory, read_recorded_calls
 from telerelay.sources.mqtt import publish_results as publish
 from telerelay.streaming.average_stream import start_average
 from telerelay.streaming.bridge_stream import BridgeSinks, start_bridge
 
 
+FILES_PER_TRIGGER = 64  # bounds what the relay caches and repeats of a batch
+RESULT_SCHEMA = "topic string, avg_velocity double, readings long, payload string, batch_id int"
+
+
 def _path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def change_feed(spark: SparkSession, tables_dir: str, stream: bool = False) -> DataFrame:
+def change_feed(spark: SparkSession, tables_dir: str, stream: bool = False, **options) -> DataFrame:
     """The captured change feed, key and value decoded to text."""
     configure(spark)
-    return read_change_feed(spark, CHANGE_FEED_TOPIC, path=_path(tables_dir, "change_feed"), stream=stream)
+    return read_change_feed(spark, CHANGE_FEED_TOPIC, path=_path(tables_dir, "change_feed"), stream=stream, **options)
 
 
-def metric_topic(spark: SparkSession, tables_dir: str, stream: bool = False) -> DataFrame:
+def metric_topic(spark: SparkSession, tables_dir: str, stream: bool = False, **options) -> DataFrame:
     """The captured metric topic, key and value as bytes."""
-    return read_metric_stream(spark, METRIC_TOPIC, path=_path(tables_dir, "metric_topic"), stream=stream)
+    return read_metric_stream(spark, METRIC_TOPIC, path=_path(tables_dir, "metric_topic"), stream=stream, **options)
 
 
 def _relayed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,6 +87,7 @@ def write_metric_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the average through a recording MQTT client; the last message it got."""
     folder = new_run_dir(spark, "mqtt-calls")
+    make_folder(spark, folder)  # stays empty if there is no mean
     messages = average_job_plan(metric_topic(spark, tables_dir))
     publish(messages, MqttPublisher(RecordingClientFactory(folder)))
     calls = read_recorded_calls(spark, folder).filter(F.col("call") == "publish")
@@ -134,7 +140,7 @@ def bridge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         trace_path=os.path.join(run, "trace"),
     )
     query = start_bridge(
-        change_feed(spark, tables_dir, stream=True),
+        change_feed(spark, tables_dir, stream=True, max_files_per_trigger=FILES_PER_TRIGGER),
         sinks,
         checkpoint=os.path.join(run, "checkpoint"),
         trigger={"availableNow": True},
@@ -149,19 +155,28 @@ def bridge_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relay(change_feed(spark, tables_dir), on_error="fail").select("key", "value")
 
 
-def average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the streaming average over the captured metric topic; its last result."""
+def published_means(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Run the streaming average over the captured metric topic; all results it published.
+
+    Without any non-zero reading there is none.
+    """
     run = new_run_dir(spark, "average")
     results = os.path.join(run, "results")
+    make_folder(spark, results)
     query = start_average(
-        metric_topic(spark, tables_dir, stream=True),
+        metric_topic(spark, tables_dir, stream=True, max_files_per_trigger=files_per_trigger),
         checkpoint=os.path.join(run, "checkpoint"),
         publisher=MqttPublisher(RecordingClientFactory(os.path.join(run, "mqtt-calls"))),
         results_path=results,
         trigger={"availableNow": True},
     )
     query.awaitTermination()
-    published = spark.read.parquet(results)
+    return spark.read.schema(RESULT_SCHEMA).parquet(results)
+
+
+def average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last result that the streaming average publishes; no row if there is none."""
+    published = published_means(spark, tables_dir)
     return published.orderBy(F.col("batch_id").desc()).limit(1).select("topic", "avg_velocity", "payload")
 
 
@@ -171,8 +186,8 @@ def feed_to_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def average_per_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The mean the averaging job publishes after each trigger of a rate-limited replay."""
-    return triggers.means_per_trigger(metric_topic(spark, tables_dir), max_offsets_per_trigger=500)
+    """Every mean the averaging job publishes when each trigger reads one file of the topic."""
+    return published_means(spark, tables_dir, files_per_trigger=1)
 
 
 # Reports

@@ -1,10 +1,8 @@
 """Delivery bookkeeping: replayed captures, commit positions and resumption.
 
 Commit positions are one row per topic partition, so they are small next to
-the feed: joins against them are left to Spark with adaptive execution on,
-which broadcasts them once their measured size is under
-``spark.sql.adaptive.autoBroadcastJoinThreshold`` and keeps a shuffle join
-otherwise.  The feed itself is never collected or broadcast.
+the feed.  They are counted, and broadcast up to ``BROADCAST_POSITIONS`` rows,
+so that the feed stays where it is; more are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_POSITIONS = 200_000
 RECORD_ID = ("topic", "partition", "offset")
 
 
@@ -19,11 +18,10 @@ def dedupe_deliveries(records: DataFrame) -> DataFrame:
     """One row per broker record (topic, partition, offset).
 
     Copies of a record are identical in every column, so any copy may stay.
-    Producer retries have their own offsets and all stay.  Spark plans this
-    as a partial aggregate per task followed by one shuffle on the record id,
-    which spreads evenly because ids are nearly unique.
+    Producer retries have their own offsets and all stay.  Comparing whole
+    rows lets Spark aggregate by hash, without sorting the bodies.
     """
-    return records.dropDuplicates(list(RECORD_ID))
+    return records.distinct()
 
 
 def commit_positions(commits: DataFrame) -> DataFrame:
@@ -36,6 +34,11 @@ def commit_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy("topic", "partition").agg(latest.alias("next_offset"))
 
 
+def _joinable(positions: DataFrame) -> DataFrame:
+    few = positions.limit(BROADCAST_POSITIONS + 1).count() <= BROADCAST_POSITIONS
+    return F.broadcast(positions) if few else positions
+
+
 def resume_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Restart position and pending input of every partition.
 
@@ -48,7 +51,7 @@ def resume_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
     positions = commit_positions(commits).withColumnRenamed("next_offset", "committed_offset")
     per_partition = (
         records.select(*RECORD_ID)
-        .join(positions, ["topic", "partition"], "left")
+        .join(_joinable(positions), ["topic", "partition"], "left")
         .groupBy("topic", "partition")
         .agg(
             F.min("offset").alias("earliest"),
@@ -78,7 +81,7 @@ def pending_records(records: DataFrame, commits: DataFrame) -> DataFrame:
     record).  Rows before a stop position never appear.
     """
     positions = commit_positions(commits).withColumnRenamed("next_offset", "committed_offset")
-    joined = records.join(positions, ["topic", "partition"], "left")
+    joined = records.join(_joinable(positions), ["topic", "partition"], "left")
     keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     return joined.filter(keep).drop("committed_offset")
 

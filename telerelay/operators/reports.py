@@ -152,13 +152,15 @@ def feed_retry_counts(records: DataFrame) -> DataFrame:
     repeat those of an earlier offset in the same partition.  Output: topic,
     partition, records (distinct broker records) and retries.
 
-    Copies of a record share every column, so hashing on (topic, partition,
-    key, value, timestamp) co-locates both the copies and the retries: the
-    records cross the network once, and both groupings below reuse that
-    partitioning.  Only one row per partition and task crosses it again.
+    Copies and retries share a digest of key and value, so they meet by it:
+    the digests cross the network once, bodies never, and both groupings below
+    reuse that partitioning.  Only one row per partition and task crosses it again.
     """
-    send = ["topic", "partition", "key", "value", "timestamp"]
-    keyed = records.select(*send, "offset").repartition(*send)
+    send = ["topic", "partition", "sent", "timestamp"]
+    # Null and empty differ, and the key's length tells where the value begins.
+    known = F.concat_ws(":", F.length("key").cast("string"), F.col("value").isNull().cast("string")).cast("binary")
+    sent = F.sha2(F.concat(known, F.lit(b":"), F.coalesce("key", F.lit(b"")), F.coalesce("value", F.lit(b""))), 256)
+    keyed = records.select("*", sent.alias("sent")).select(*send, "offset").repartition(*send)
     per_record = keyed.groupBy(*send, "offset").agg(F.count(F.lit(1)).alias("copies"))
     per_send = per_record.groupBy(*send).agg(F.count(F.lit(1)).alias("records"))
     return per_send.groupBy("topic", "partition").agg(

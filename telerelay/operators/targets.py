@@ -17,6 +17,7 @@ from telerelay.functions.binding import bind
 from telerelay.functions.payloads import RELAYED_STATUSES, with_body_status, wrapped_document
 from telerelay.functions.readings import float_reading, is_nonzero
 from telerelay.operators.feed import drop_nulls, with_key_parts
+from telerelay.sources.broker import next_write_number, to_record_layout
 from telerelay.settings import configure
 
 BROADCAST_ROW_LIMIT = 100_000
@@ -135,12 +136,6 @@ def write_watched(relayed: DataFrame, *, settings=None, path: str | None = None)
             .save()
         )
         return
-    rows.select(
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        "topic",
-        F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    ).write.mode("append").partitionBy("topic").parquet(path)
+    number = next_write_number(relayed.sparkSession, path)
+    records = to_record_layout(rows, F.col("topic"), number)
+    records.write.mode("append").partitionBy("topic").parquet(path)

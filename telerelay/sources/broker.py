@@ -15,10 +15,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from telerelay.sources.folders import exists, is_file
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -88,56 +90,34 @@ def read_topic(
     settings: BrokerSettings | None = None,
     path: str | None = None,
     stream: bool = False,
-    starting_offsets: str = "latest",
+    starting_offsets: str | None = None,
     max_offsets_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
-    spread: bool = True,
 ) -> DataFrame:
     """Records of ``topic`` in the broker layout, key and value as bytes.
 
     With ``settings`` the topic is read from Kafka starting at
-    ``starting_offsets`` ('latest' by default, as for a live relay).  With
+    ``starting_offsets``: by default 'latest' for a stream, as for a live
+    relay, and 'earliest' for a batch, which has no later records.  With
     ``path`` a folder (or single parquet file) of captured records is read
-    whole; ``path`` may also name a file inside a folder of other tables.
-
-    Parquet splits only at row-group boundaries, so a small capture can scan
-    in fewer tasks than the session has cores.  With ``spread`` (batch reads
-    only) such a scan is spread round-robin over the default parallelism; a
-    large input already scans in many tasks and is left as it is.
+    whole and in its own order, on any file system that Spark can reach.
     """
     if (settings is None) == (path is None):
         raise ValueError("give exactly one of settings (a broker) or path (captured records)")
     reader = _file_reader(spark, stream)
     if settings is not None:
         reader = reader.format("kafka").options(**settings.options()).option("subscribe", topic)
-        reader = reader.option("startingOffsets", starting_offsets)
+        reader = reader.option("startingOffsets", starting_offsets or ("latest" if stream else "earliest"))
         if stream and max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         return reader.load()
-    folder, glob = _folder_and_glob(path)
     reader = reader.format("parquet").schema(RECORD_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    if stream and is_file(spark, path):  # a stream watches a folder
+        path, name = os.path.split(path)
+        reader = reader.option("pathGlobFilter", name)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    records = reader.load(folder).select(*[F.col(f.name) for f in RECORD_SCHEMA.fields])
-    if spread and not stream:
-        records = spread_small_scan(records)
-    return records
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if it scans in fewer tasks."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def _folder_and_glob(path: str) -> tuple[str, str | None]:
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        return os.path.dirname(path) or ".", os.path.basename(path)
-    return path, None
+    return reader.load(path or ".").select(*[F.col(f.name) for f in RECORD_SCHEMA.fields])
 
 
 def read_change_feed(spark: SparkSession, topic: str = "object-changes", **kwargs) -> DataFrame:
@@ -152,24 +132,36 @@ def read_metric_stream(spark: SparkSession, topic: str = "velocity", **kwargs) -
     return read_topic(spark, topic, **kwargs)
 
 
-def to_record_layout(records: DataFrame, topic: str) -> DataFrame:
+ROWS_PER_WRITE = 1 << 33  # the most rows of one task that Spark numbers apart
+
+
+def to_record_layout(records: DataFrame, topic: str | Column, write_number: int = 0) -> DataFrame:
     """Key/value text rows as broker records bound for ``topic``.
 
     ``partition`` is the input's Spark partition and ``offset`` the row's
-    position in it (as a broker would assign them per partition), and
-    ``timestamp`` the write time.
+    position in it after all rows of earlier writes (as a broker would assign
+    them per partition), and ``timestamp`` the write time.
     """
+    row = F.monotonically_increasing_id() % ROWS_PER_WRITE
     return records.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"),
+        (F.lit(topic) if isinstance(topic, str) else topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (row + write_number * ROWS_PER_WRITE).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
 
+def next_write_number(spark: SparkSession, path: str) -> int:
+    """The number of the next write to a stand-in topic, from the offsets it holds."""
+    if not exists(spark, path):
+        return 0
+    last = spark.read.schema(RECORD_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last // ROWS_PER_WRITE + 1
+
+
 def write_topic(
     records: DataFrame,
     topic: str,
@@ -177,21 +169,29 @@ def write_topic(
     settings: BrokerSettings | None = None,
     path: str | None = None,
     mode: str = "append",
+    partitions: int | None = None,
 ) -> None:
     """Write key/value text rows to ``topic`` (Kafka) or a stand-in folder.
 
+    Records of one metric all have the same key, which Kafka would put into
+    one partition.  With ``partitions``, rows go to that many in turn.
+
     Each row is written once per successful task; a retried task may write
     again (at-least-once), as with the Kafka producer.
     """
     if (settings is None) == (path is None):
         raise ValueError("give exactly one of settings (a broker) or path (a stand-in folder)")
     if settings is not None:
+        columns = [F.col("key").cast("string"), F.col("value").cast("string")]
+        if partitions:
+            columns.append((F.monotonically_increasing_id() % partitions).cast("int").alias("partition"))
         (
-            records.select(F.col("key").cast("string"), F.col("value").cast("string"))
+            records.select(*columns)
             .write.format("kafka")
             .options(**settings.options())
             .option("topic", topic)
             .save()
         )
         return
-    to_record_layout(records, topic).write.mode(mode).parquet(path)
+    number = next_write_number(records.sparkSession, path)
+    to_record_layout(records, topic, number).write.mode(mode).parquet(path)

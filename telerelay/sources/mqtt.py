@@ -24,6 +24,15 @@ from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
+
+def log_to_stderr() -> None:
+    """Show published messages in the executor's log: Python workers configure no logging."""
+    if not log.hasHandlers():
+        log.addHandler(logging.StreamHandler())
+    if log.level == logging.NOTSET:
+        log.setLevel(logging.INFO)
+
+
 DEFAULT_QOS = 1
 DEFAULT_RETAINED = False
 
@@ -68,6 +77,8 @@ def local_path(path: str) -> str:
         return path[len("file://"):]
     if path.startswith("file:"):
         return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"calls can only be recorded in a folder that all machines mount, not in {path}")
     return path
 
 
@@ -156,6 +167,7 @@ class MqttPublisher:
         self._client = None
 
     def open(self, partition_id, epoch_id) -> bool:
+        log_to_stderr()
         self._client = self.client_factory()
         self._client.connect()
         return True

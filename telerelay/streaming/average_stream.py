@@ -12,7 +12,6 @@ trigger whose records hold no reading republishes the unchanged mean.
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from telerelay.functions.binding import bind
 from telerelay.functions.decimal_text import six_decimal_text
 from telerelay.functions.readings import float_reading, is_nonzero
 from telerelay.settings import DEFAULT_RESULT_TOPIC
-from telerelay.sources.batch_output import write_once
+from telerelay.sources.folders import write_batch
 from telerelay.sources.mqtt import MqttPublisher, publish_results
 
 log = logging.getLogger(__name__)
@@ -67,12 +66,7 @@ def start_average(
         if publisher is not None:
             publish_results(messages, publisher)
         if results_path is not None:
-            write_once(
-                result.sparkSession,
-                os.path.join(results_path, f"batch_id={batch_id}"),
-                lambda writer, folder: writer.parquet(folder),
-                messages.withColumn("batch_id", F.lit(batch_id)).write,
-            )
+            write_batch(messages, results_path, batch_id)
 
     writer = (
         streaming_mean(metric_records)

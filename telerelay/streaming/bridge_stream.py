@@ -8,8 +8,8 @@ duration of the batch, then written to up to three sinks:
 * the quarantine, every rejected record with its reason;
 * the trace, one ``key : value`` line per forwarded record.
 
-Folder sinks are written once per batch id: a batch replayed after a
-failure finds its committed folders and does not write them again, so
+Folder sinks get one folder per batch id, which appears whole or not at all:
+a batch replayed after a failure does not write it again, so
 together with the checkpointed source offsets a restart neither loses nor
 repeats records.  Under the ``"fail"`` policy a batch holding a rejected record
 raises before any sink commits, and the query stops.
@@ -18,7 +18,6 @@ raises before any sink commits, and the query stops.
 from __future__ import annotations
 
 import logging
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -33,8 +32,8 @@ from telerelay.operators.feed import (
     trace_lines,
 )
 from telerelay.settings import DEFAULT_BUCKET, DEFAULT_FIELD, DEFAULT_METRIC, METRIC_TOPIC, Bucket
-from telerelay.sources.batch_output import write_once
-from telerelay.sources.broker import BrokerSettings, spread_small_scan, to_record_layout, write_topic
+from telerelay.sources.broker import BrokerSettings, to_record_layout, write_topic
+from telerelay.sources.folders import write_batch
 
 log = logging.getLogger(__name__)
 
@@ -50,18 +49,6 @@ class BridgeSinks:
     trace_path: str | None = None
 
 
-def _batch_dir(base: str, batch_id: int) -> str:
-    return os.path.join(base, f"batch_id={batch_id}")
-
-
-def _parquet(writer, folder: str) -> None:
-    writer.parquet(folder)
-
-
-def _text(writer, folder: str) -> None:
-    writer.text(folder)
-
-
 def relay_batch(
     batch: DataFrame,
     batch_id: int,
@@ -72,7 +59,7 @@ def relay_batch(
     on_error: str = "drop",
 ) -> int:
     """Relay one micro-batch to the sinks; returns the forwarded count."""
-    annotated = annotate_records(spread_small_scan(batch), target, field).persist()
+    annotated = annotate_records(batch, target, field).persist()
     try:
         if on_error == "fail":
             # Evaluate the check over the whole batch before any sink writes.
@@ -81,19 +68,18 @@ def relay_batch(
         relayed = relayed_metrics(annotated, metric).observe(
             observation, F.count(F.lit(1)).alias("forwarded")
         )
-        spark = batch.sparkSession
         wrote = True
         if sinks.metric_path is not None:
-            out = to_record_layout(relayed, sinks.metric_topic)
-            wrote = write_once(spark, _batch_dir(sinks.metric_path, batch_id), _parquet, out.write)
+            out = to_record_layout(relayed, sinks.metric_topic, write_number=batch_id)
+            wrote = write_batch(out, sinks.metric_path, batch_id)
         else:
             write_topic(relayed, sinks.metric_topic, settings=sinks.metric_settings)
         if sinks.quarantine_path is not None:
-            rejects = quarantine(annotated).withColumn("batch_id", F.lit(batch_id))
-            write_once(spark, _batch_dir(sinks.quarantine_path, batch_id), _parquet, rejects.write)
+            rejects = quarantine(annotated)
+            write_batch(rejects, sinks.quarantine_path, batch_id)
         if sinks.trace_path is not None:
             lines = trace_lines(relayed_metrics(annotated, metric))
-            write_once(spark, _batch_dir(sinks.trace_path, batch_id), _text, lines.write)
+            write_batch(lines, sinks.trace_path, batch_id, "text")
         if not wrote:
             log.info("relay batch %s was already written", batch_id)
             return 0

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from conftest import tables
 from telerelay import jobs
 from telerelay.sources.broker import BrokerSettings, read_topic, write_topic
+from telerelay.sources.folders import write_batch
 from telerelay.sources.mqtt import MqttPublisher, RecordingClientFactory, publish_results, read_recorded_calls
 
 
@@ -86,12 +87,35 @@ def test_write_metric_stream_job(spark):
 
 
 def test_batch_folders_are_written_once(spark, scratch):
-    from telerelay.sources.batch_output import is_committed, write_once
-
-    folder = os.path.join(scratch, "batch_id=0")
     df = spark.createDataFrame([(1,), (2,)], "x int")
-    assert not is_committed(spark, folder)
-    assert write_once(spark, folder, lambda w, p: w.parquet(p), df.write)
-    assert is_committed(spark, folder)
-    assert not write_once(spark, folder, lambda w, p: w.parquet(p), df.write)
-    assert spark.read.parquet(folder).count() == 2
+    assert write_batch(df, scratch, 0)
+    assert not write_batch(df, scratch, 0)
+    assert sorted(tuple(r) for r in spark.read.parquet(scratch).collect()) == [(1, 0), (2, 0)]
+
+
+def test_a_topic_in_a_folder_reads_alike_by_path_and_by_uri(spark, scratch):
+    rows = read_topic(spark, "t", path=f"{tables('odd')}/change_feed.parquet")
+    folder = os.path.join(scratch, "change_feed.parquet")
+    rows.repartition(3).write.parquet(folder)
+    for path in (folder, f"file://{folder}"):
+        assert read_topic(spark, "t", path=path).count() == rows.count()
+        stream = read_topic(spark, "t", path=path, stream=True)
+        name = "rows_" + str(path.startswith("file"))
+        query = stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table(name).count() == rows.count()
+
+
+def test_records_of_two_writes_have_ids_of_their_own(spark, scratch):
+    folder = os.path.join(scratch, "topic")
+    for part in ("a", "b"):
+        write_topic(spark.createDataFrame([(part, str(i)) for i in range(5)], "key string, value string"), "t", path=folder)
+    written = read_topic(spark, "t", path=folder)
+    assert written.select("topic", "partition", "offset").distinct().count() == written.count() == 10
+
+
+def test_without_readings_nothing_is_published(spark, scratch):
+    # A made-up metric topic of zeros.
+    write_topic(spark.createDataFrame([("velocity", "0.000000")] * 3, "key string, value string"), "velocity", path=f"{scratch}/metric_topic.parquet")
+    assert jobs.average_job(spark, scratch).collect() == []
+    assert jobs.publish_results(spark, scratch).collect() == []

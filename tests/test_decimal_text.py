@@ -44,7 +44,4 @@ doubles = st.one_of(
 @settings(max_examples=30, deadline=None)
 @given(st.lists(doubles, min_size=1, max_size=200))
 def test_matches_exact_rounding(spark, values):
-    values = [v for v in values if math.isnan(v) or abs(v) < 2.0**116]
-    if not values:
-        return
     assert _render(spark, values) == [expected(v) for v in values]

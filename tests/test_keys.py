@@ -9,15 +9,15 @@ from telerelay.sources.broker import read_change_feed
 
 # Made-up object keys covering the positional rules.
 KEYS = {
-    "kiicloud://groups/g/buckets/rw:b/objects/1": (True, "groups", "g", "b", "1"),
+    "objstore://groups/g/buckets/rw:b/objects/1": (True, "groups", "g", "b", "1"),
     "XXXXXXXXXXXgroups/g/x/ro:b/y/1": (True, "groups", "g", "b", "1"),
-    "kiicloud://groups/g/buckets/can-logger/objects/1": (True, "groups", "g", "-logger", "1"),
-    "kiicloud://groups/g/buckets/rw/objects/1": (True, "groups", "g", "", "1"),
-    "kiicloud://groups//buckets/rw:b/objects/1": (True, "groups", "", "b", "1"),
-    "kiicloud://Groups/g/buckets/rw:b/objects/1/body": (True, "Groups", "g", "b", "1"),
-    "kiicloud://groups/g/buckets/rw:b/objects/": (False, None, None, None, None),
-    "kiicloud://groups/g/buckets/rw:b/objects///": (False, None, None, None, None),
-    "kiicloud://buckets/rw:b/objects/1": (False, None, None, None, None),
+    "objstore://groups/g/buckets/can-logger/objects/1": (True, "groups", "g", "-logger", "1"),
+    "objstore://groups/g/buckets/rw/objects/1": (True, "groups", "g", "", "1"),
+    "objstore://groups//buckets/rw:b/objects/1": (True, "groups", "", "b", "1"),
+    "objstore://Groups/g/buckets/rw:b/objects/1/body": (True, "Groups", "g", "b", "1"),
+    "objstore://groups/g/buckets/rw:b/objects/": (False, None, None, None, None),
+    "objstore://groups/g/buckets/rw:b/objects///": (False, None, None, None, None),
+    "objstore://buckets/rw:b/objects/1": (False, None, None, None, None),
     "short": (False, None, None, None, None),
     "": (False, None, None, None, None),
     "objstore://grüppe/ß/buckets/rw:bü/objects/ö ": (True, "grüppe", "ß", "bü", "ö "),

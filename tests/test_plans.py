@@ -14,7 +14,7 @@ def _plan(df) -> str:
 
 
 def _feed(spark):
-    return read_change_feed(spark, path=f"{tables('sf0.01')}/change_feed.parquet", spread=False)
+    return read_change_feed(spark, path=f"{tables('sf0.01')}/change_feed.parquet")
 
 
 def test_relay_is_narrow_and_jvm_only(spark):
@@ -32,16 +32,11 @@ def test_average_has_one_exchange(spark):
 
 
 def test_metric_scan_prunes_columns(spark):
-    records = read_topic(spark, "velocity", path=f"{tables('sf0.01')}/metric_topic.parquet", spread=False)
+    records = read_topic(spark, "velocity", path=f"{tables('sf0.01')}/metric_topic.parquet")
     plan = _plan(running_average(drop_zero_readings(decode_metric_records(records))))
     assert "ReadSchema: struct<value:binary>" in plan
 
 
-def test_small_scans_are_spread(spark):
-    spread = read_change_feed(spark, path=f"{tables('sf0.01')}/change_feed.parquet")
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-
-
 def test_only_target_bodies_are_parsed(spark):
     plan = _plan(relay(_feed(spark)))
     parse_lines = [line for line in plan.split("\n") if "parseJson(concat({\"a\":" in line]
