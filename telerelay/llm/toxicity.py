@@ -130,19 +130,30 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Toxicit
     used = np.flatnonzero(np.bincount(bucket, minlength=BUCKETS) >= LEAST_TEXTS)
     number = np.full(BUCKETS, -1, np.int32)
     number[used] = np.arange(len(used))
-    known = number[bucket] >= 0
-    row, column, share = row[known], number[bucket[known]], share[known]
-    mean = np.bincount(column, share, len(used)) / len(toxic)
+    column = number[bucket]
+    known = column >= 0
+    row, column, share = row[known], column[known], share[known]
+    del bucket, known
+
+    def weighted(values: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
+        """The matrix of shares, or its transpose, times ``values``; a part at a time, to save memory."""
+        total, values = np.zeros(size), values.astype(np.float32)
+        for i in range(0, len(share), 1 << 20):
+            part = slice(i, i + (1 << 20))
+            total += np.bincount(target[part], share[part] * values[source[part]], size)
+        return total
+
+    mean = weighted(np.ones(len(toxic)), row, column, len(used)) / len(toxic)
     scale = (1 / np.sqrt(mean)).astype(np.float32)
     share *= scale[column]
     centre = mean * scale
     importance = np.where(toxic == 1, TOXIC_SHARE / count, (1 - TOXIC_SHARE) / (len(toxic) - count))
 
     def logits_of(v: np.ndarray) -> np.ndarray:
-        return np.bincount(row, share * v.astype(np.float32)[column], len(toxic)) - centre @ v
+        return weighted(v, column, row, len(toxic)) - centre @ v
 
     def slopes_of(error: np.ndarray) -> np.ndarray:
-        return np.bincount(column, share * error.astype(np.float32)[row], len(used)) - centre * error.sum()
+        return weighted(error, row, column, len(used)) - centre * error.sum()
 
     probe = random.normal(size=len(used))
     for _ in range(8):  # the steepest direction bounds the step
