@@ -1,4 +1,6 @@
-"""DuckDB statements of query results, over views named after the tables.
+"""The results of jobs as SQL statements, over views named after the tables.
+
+They say in another language what a job returns, and the tests compare both.
 
 Only queries whose rules DuckDB can state exactly are here.  Body-status
 queries are absent: DuckDB's JSON validation accepts NaN and trailing
@@ -12,7 +14,7 @@ checked against a plain-Python statement in the tests instead.
 _WS = r"[ \t\n\x0B\f\r]*"
 _READING = r"^" + _WS + r"([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity))" + _WS + r"$"
 
-_READING_SQL = (
+READING_SQL = (
     "CAST(TRY_CAST(CASE WHEN regexp_matches(decode(value), '{p}') "
     "THEN regexp_extract(decode(value), '{p}', 1) END AS FLOAT) AS DOUBLE)"
 ).format(p=_READING)
@@ -26,7 +28,7 @@ def _six(x: str) -> str:
     return f"printf('%.6f', {nudged})"
 
 
-_READINGS = f"SELECT partition, \"offset\", {_READING_SQL} AS velocity FROM metric_topic"
+_READINGS = f"SELECT partition, \"offset\", {READING_SQL} AS velocity FROM metric_topic"
 
 _KEYS = """
 SELECT partition, "offset", key, len(seg) >= 6 AS valid,
@@ -39,7 +41,7 @@ FROM (SELECT partition, "offset", decode(key) AS key,
       FROM change_feed WHERE key IS NOT NULL)
 """
 
-_MEAN = f"SELECT avg(velocity) AS avg_velocity, count(velocity) AS readings FROM ({_READINGS}) WHERE velocity <> 0 OR isnan(velocity)"
+MEAN_SQL = f"SELECT avg(velocity) AS avg_velocity, count(velocity) AS readings FROM ({_READINGS}) WHERE velocity <> 0 OR isnan(velocity)"
 
 _POSITIONS = """
 WITH pos AS (
@@ -67,7 +69,7 @@ WITH r AS (
               WHEN velocity = 0 THEN 'zero'
               WHEN isnan(velocity) OR isinf(velocity) THEN 'nonfinite'
               ELSE 'counted' END AS class
-  FROM (SELECT partition, "offset", value, {_READING_SQL} AS velocity FROM metric_topic)),
+  FROM (SELECT partition, "offset", value, {READING_SQL} AS velocity FROM metric_topic)),
 c AS (SELECT * FROM (VALUES ('null'), ('unparsed'), ('zero'), ('nonfinite'), ('counted')) t(class))
 SELECT c.class, count(r.class) AS records,
        count(DISTINCT CASE WHEN r.class IS NOT NULL THEN (r.partition, r."offset") END) AS distinct_records
@@ -94,7 +96,7 @@ SELECT topic, partition, count(*) AS records, count(*) FILTER (WHERE lag > 60) A
 FROM l GROUP BY topic, partition
 """
 
-ORACLE_SQL = {
+RESULT_SQL = {
     "feed_retry_counts": _RETRIES,
     "feed_event_lag": _LAG,
     "filter_records": """
@@ -119,17 +121,15 @@ ORACLE_SQL = {
           AND substr(seg[4], 4) = 'can-logger'""",
     "decode_metric_records": _READINGS,
     "drop_zero_readings": f"SELECT * FROM ({_READINGS}) WHERE velocity <> 0 OR isnan(velocity)",
-    "running_average": _MEAN,
+    "running_average": MEAN_SQL,
     "encode_result_messages": f"""
         SELECT 'velocity/avg' AS topic, {_six('avg_velocity')} AS payload
-        FROM ({_MEAN}) WHERE avg_velocity IS NOT NULL""",
+        FROM ({MEAN_SQL}) WHERE avg_velocity IS NOT NULL""",
     "average_job": f"""
         SELECT 'velocity/avg' AS topic, avg_velocity, {_six('avg_velocity')} AS payload
-        FROM ({_MEAN}) WHERE avg_velocity IS NOT NULL""",
+        FROM ({MEAN_SQL}) WHERE avg_velocity IS NOT NULL""",
     "publish_results": f"""
         SELECT 'velocity/avg' AS topic, {_six('avg_velocity')} AS payload, 1 AS qos, false AS retained
-        FROM ({_MEAN}) WHERE avg_velocity IS NOT NULL""",
+        FROM ({MEAN_SQL}) WHERE avg_velocity IS NOT NULL""",
     "metric_reading_counts": _CLASSES,
-    "drop_empty_results": f"""
-        SELECT 'all' AS subset, avg_velocity FROM ({_MEAN}) WHERE avg_velocity IS NOT NULL""",
 }
