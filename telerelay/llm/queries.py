@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from telerelay.llm.embedding_dedup import near_duplicate_vectors
 from telerelay.llm.exact_dedup import exact_duplicate_groups
 from telerelay.llm.labelled import labelled_sample
+from telerelay.llm.license_scan import scan_licenses
 from telerelay.llm.packing import pack_sequences
 from telerelay.llm.passage_dedup import remove_repeated_passages
 from telerelay.llm.quality import QualityModel, quality_scorer, train_quality
@@ -64,6 +65,12 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that every document states, and license sentences that make up no known license."""
+    found = scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "licenses.*")
+
+
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions of credentials in every document, with a count per known form."""
     found = scan_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
