@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from telerelay.llm.ragged import offsets_of, run_indices, text_slices
+from telerelay.llm.storage import write_shared
 from telerelay.llm.suffix_array import repeated_starts, words_at_every_byte
 
 ANCHOR = 48
@@ -172,8 +173,9 @@ def _stretches(doc_ids, starts, stops, digests=None, alone=None) -> pa.RecordBat
 
 def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     """``(doc_id, start, stop)`` byte ranges covered by repeated strings; ranges may overlap."""
-    fragments = all_fragments(docs, length)
-    shared = fragments.groupBy("anchor").count().where("count > 1")
+    fragments = write_shared(all_fragments(docs, length), "fragments")
+    # Read from files, so that Spark may split the join's tasks at a frequent anchor.
+    shared = write_shared(fragments.groupBy("anchor").count().where("count > 1"), "anchors")
     sets = F.ceil(F.col("count") / SET_FRAGMENTS)
     group = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), sets))
     listed = (
@@ -201,10 +203,11 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     found = cut.repartition("group").sortWithinPartitions("group").mapInArrow(
         search, "doc_id long, start long, stop long, digest binary, alone boolean"
     )
-    # A digest has at most one row per set of its anchor.
-    sets_with = F.count("*").over(Window.partitionBy("digest"))
-    across = found.where("digest is not null").withColumn("sets", sets_with).where("alone and sets > 1")
-    return found.where("digest is null").select("doc_id", "start", "stop").union(across.select("doc_id", "start", "stop"))
+    # A digest has at most one row per set of its anchor.  Stretches without one pass
+    # through the same window, each on its own, so that the search runs once.
+    own = F.when(F.col("digest").isNull(), F.struct("doc_id", "start", "stop"))
+    sets_with = F.count("*").over(Window.partitionBy("digest", own))
+    return found.withColumn("sets", sets_with).where("digest is null or (alone and sets > 1)").select("doc_id", "start", "stop")
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
