@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from telerelay.operators import delivery, feed, metrics, reports, targets
 from telerelay.operators.records import drop_null_records, filter_records, key_contains
 from telerelay.plans.average import average_job_plan, feed_to_average
-from telerelay.plans.bridge import relay
+from telerelay.plans.bridge import relay, resume_and_commit
 from telerelay.settings import (
     CHANGE_FEED_TOPIC,
     DEFAULT_BUCKET,
@@ -123,9 +123,20 @@ def feed_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bridge_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relay only the records at or after each partition's committed stop position."""
-    pending = delivery.pending_records(change_feed(spark, tables_dir), feed_commits(spark, tables_dir))
-    return relay(pending).select("partition", "offset", "key", "value")
+    """Relay only the records at or after each partition's committed stop position.
+
+    The relayed rows are written first and a new commit after them, both in
+    a fresh folder; the rows are returned with their source positions.
+    """
+    run = new_run_dir(spark, "bridge_resume")
+    relayed = os.path.join(run, "relayed")
+    resume_and_commit(
+        change_feed(spark, tables_dir),
+        feed_commits(spark, tables_dir),
+        lambda rows: rows.select("partition", "offset", "key", "value").write.parquet(relayed),
+        os.path.join(run, "feed_commits"),
+    )
+    return spark.read.parquet(relayed)
 
 
 # The relay and the average

@@ -86,6 +86,12 @@ def pending_records(records: DataFrame, commits: DataFrame) -> DataFrame:
     return joined.filter(keep).drop("committed_offset")
 
 
+def records_before(records: DataFrame, ends: DataFrame) -> DataFrame:
+    """Feed rows before the ``next_offset`` that ``ends`` holds for their partition."""
+    joined = records.join(_joinable(ends.select("topic", "partition", "next_offset")), ["topic", "partition"])
+    return joined.filter(F.col("offset") < F.col("next_offset")).drop("next_offset")
+
+
 def next_commits(relayed_positions: DataFrame, committed_at=None) -> DataFrame:
     """Commit rows to record after a run: per partition, last offset + 1.
 

@@ -81,13 +81,13 @@ def test_resume_and_commit_round(spark, scratch):
     import os
 
     from telerelay.plans.bridge import resume_and_commit
-    from telerelay.sources.broker import read_topic
+    from telerelay.sources.broker import read_topic, write_topic
 
     folder = tables("odd")
     feed = jobs.change_feed(spark, folder)
     commits = jobs.feed_commits(spark, folder)
     out, log = os.path.join(scratch, "out"), os.path.join(scratch, "commits")
-    resume_and_commit(feed, commits, out, log)
+    resume_and_commit(feed, commits, lambda rows: write_topic(rows.select("key", "value"), "velocity", path=out), log)
     relayed = read_topic(spark, "velocity", path=out)
     assert relayed.count() == jobs.bridge_resume(spark, folder).count()
     new = {(r.topic, r.partition): r.next_offset for r in spark.read.parquet(log).collect()}
