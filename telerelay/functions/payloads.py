@@ -64,17 +64,26 @@ def field_path(field: str) -> str:
     raise ValueError(f"field name cannot hold both quote characters: {field!r}")
 
 
+def is_null_text(value: Column) -> Column:
+    """Whether a body is the text ``null`` in any letter case, which marks a deleted object."""
+    return (F.length(value) == 4) & (F.lower(value) == F.lit("null"))
+
+
+def is_number(member: Column) -> Column:
+    """Whether a variant holds a JSON number."""
+    return F.regexp_like(F.schema_of_variant(member), F.lit(_NUMERIC_SCHEMA))
+
+
 def _status(value: Column, unparsed: Column, member: Column) -> Column:
-    is_null_text = (F.length(value) == 4) & (F.lower(value) == F.lit("null"))
     is_object = F.startswith(F.ltrim(value, F.lit(_JSON_WS)), F.lit("{"))
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(is_null_text, F.lit("null_body"))
+        .when(is_null_text(value), F.lit("null_body"))
         .when(unparsed | ~_single_value(value), F.lit("malformed"))
         .when(~is_object, F.lit("not_object"))
         .when(member.isNull(), F.lit("missing"))
         .when(F.is_variant_null(member), F.lit("null_field"))
-        .when(F.regexp_like(F.schema_of_variant(member), F.lit(_NUMERIC_SCHEMA)), F.lit("ok"))
+        .when(is_number(member), F.lit("ok"))
         .otherwise(F.lit("not_numeric"))
     )
 

@@ -17,7 +17,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telerelay.operators import delivery, feed, metrics, reports, targets
+from telerelay.functions.binding import bind
+from telerelay.functions.readings import float_reading
+from telerelay.operators import delivery, feed, metrics, reports, targets, vehicles
+from telerelay.operators.outliers import distorting_readings
 from telerelay.operators.records import drop_null_records, filter_records, key_contains
 from telerelay.plans.average import average_job_plan, feed_to_average
 from telerelay.plans.bridge import relay, resume_and_commit
@@ -29,12 +32,14 @@ from telerelay.settings import (
     configure,
     new_run_dir,
 )
-from telerelay.sources.broker import read_change_feed, read_metric_stream, read_topic, write_topic
+from telerelay.sources.broker import read_change_feed, read_metric_stream, read_topic, spread_partition, write_topic
 from telerelay.sources.folders import make_folder
 from telerelay.sources.mqtt import MqttPublisher, RecordingClientFactory, read_recorded_calls
 from telerelay.sources.mqtt import publish_results as publish
 from telerelay.streaming.average_stream import start_average
 from telerelay.streaming.bridge_stream import BridgeSinks, start_bridge
+from telerelay.streaming.objects_stream import current_objects as read_current_objects
+from telerelay.streaming.objects_stream import start_current_objects
 
 
 FILES_PER_TRIGGER = 64  # bounds what the relay caches and repeats of a batch
@@ -161,6 +166,22 @@ def bridge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+def spread_metric_relay(spark: SparkSession, tables_dir: str, partitions: int = 12) -> DataFrame:
+    """Relay to a stand-in metric topic of several partitions, evenly; where each record went."""
+    folder = new_run_dir(spark, "spread-topic")
+    source = [F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")]
+    write_topic(
+        _relayed(spark, tables_dir), METRIC_TOPIC, path=folder, partition=spread_partition(partitions), also=source
+    )
+    return spark.read.parquet(folder).select(
+        F.col("source_partition").alias("partition"),
+        F.col("source_offset").alias("offset"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("partition").alias("metric_partition"),
+    )
+
+
 def bridge_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The relay under the fail policy: evaluating it raises on a rejected record."""
     return relay(change_feed(spark, tables_dir), on_error="fail").select("key", "value")
@@ -219,9 +240,46 @@ def trace_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.trace_lines(_relayed(spark, tables_dir))
 
 
+def bucket_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields of each bucket's bodies with their counts and ranges, to choose one to watch."""
+    return reports.bucket_field_profile(change_feed(spark, tables_dir))
+
+
+def mean_distorting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric-topic readings that are not finite or lie far from the typical one."""
+    topic = metric_topic(spark, tables_dir)
+    keyed = topic.select("partition", "offset", F.col("key").cast("string").alias("key"), "value")
+    readings = bind(keyed, velocity=float_reading(F.col("value").cast("string"))).drop("value")
+    return distorting_readings(metrics.drop_zero_readings(readings))
+
+
+# Vehicles
+
+
 def object_velocity_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running mean velocity per object of the target bucket."""
-    return reports.object_velocity_averages(change_feed(spark, tables_dir))
+    return vehicles.object_velocity_averages(change_feed(spark, tables_dir))
+
+
+def velocity_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target bucket's mean velocity per hour, and of everything up to that hour."""
+    return vehicles.velocity_chart(vehicles.velocity_readings(change_feed(spark, tables_dir)))
+
+
+def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's trips, ended by half an hour without a non-zero velocity."""
+    return vehicles.vehicle_trips(vehicles.velocity_readings(change_feed(spark, tables_dir)))
+
+
+def current_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the captured feed into a table of current objects until drained; the table."""
+    run = new_run_dir(spark, "objects")
+    table = os.path.join(run, "changes")
+    make_folder(spark, table)
+    feed_stream = change_feed(spark, tables_dir, stream=True, max_files_per_trigger=FILES_PER_TRIGGER)
+    query = start_current_objects(feed_stream, table, os.path.join(run, "checkpoint"), {"availableNow": True})
+    query.awaitTermination()
+    return read_current_objects(spark, table)
 
 
 def feed_retry_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,11 +374,14 @@ def watch_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watched_metric_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relay rows of every enabled watch target."""
-    return targets.watched_relay(change_feed(spark, tables_dir), watch_targets(spark, tables_dir))
+    """Write the relay rows of every enabled watch target to its stand-in topic; the rows written."""
+    folder = new_run_dir(spark, "watched-topics")
+    make_folder(spark, folder)  # stays empty if nothing is relayed
+    relayed = targets.watched_relay(change_feed(spark, tables_dir), watch_targets(spark, tables_dir))
+    targets.write_watched(relayed, path=folder)
+    return targets.read_watched(spark, folder)
 
 
 def watched_metric_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running mean and message of every enabled watch target."""
-    relayed = targets.watched_relay(change_feed(spark, tables_dir), watch_targets(spark, tables_dir))
-    return targets.watched_averages(relayed, watch_targets(spark, tables_dir))
+    return targets.watched_averages(change_feed(spark, tables_dir), watch_targets(spark, tables_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telerelay.functions.binding import bind
-from telerelay.functions.payloads import STATUSES, with_body_status
+from telerelay.functions.payloads import STATUSES, is_number, with_body_status, wrapped_document
 from telerelay.functions.readings import float_reading, relayed_text_reading
 from telerelay.operators.feed import annotate_records, with_key_parts
 from telerelay.settings import DEFAULT_BUCKET, DEFAULT_FIELD, Bucket
@@ -120,28 +120,36 @@ def bucket_feed_counts(records: DataFrame, field: str = DEFAULT_FIELD) -> DataFr
     )
 
 
-def object_velocity_averages(
-    records: DataFrame, target: Bucket = DEFAULT_BUCKET, field: str = DEFAULT_FIELD
-) -> DataFrame:
-    """Running mean per object of the target bucket, by the relay's rules.
-
-    Each relayed six-decimal text is read back as a 32-bit float and zero
-    readings are dropped, exactly as for the bucket-wide mean; objects
-    without a remaining reading give no row.  The grouping key is the
-    object, and every task pre-aggregates to one row per object, so an
-    object holding a large share of the feed costs one row per task in the
-    shuffle.
+def bucket_field_profile(records: DataFrame) -> DataFrame:
+    """How often each top-level field of a bucket's bodies occurs, and its range of numbers.
+
+    Counts the decoded feed's records with a decodable key and a JSON object as
+    body.  Each task first sums up its rows per bucket and field.
     """
-    from telerelay.functions.decimal_text import six_decimal_text
-    from telerelay.functions.readings import is_nonzero, relayed_text_reading
-    from telerelay.operators.feed import is_relayed
-
-    annotated = annotate_records(records, target, field).filter(is_relayed())
-    readings = bind(annotated.select("object_id", "value_text"), reading=relayed_text_reading(F.col("value_text")))
-    means = readings.filter(is_nonzero(F.col("reading"))).groupBy("object_id").agg(
-        F.avg("reading").alias("avg_velocity"), F.count(F.lit(1)).alias("readings")
+    decoded = with_key_parts(records.filter(F.col("key").isNotNull() & F.col("value").isNotNull()))
+    parsed = bind(decoded.filter(F.col("valid_key")), _document=wrapped_document(F.col("value")))
+    # Any field's status tells whether the body is an object.
+    objects = with_body_status(parsed, DEFAULT_FIELD, document="_document", with_number=False).filter(
+        ~F.col("status").isin("null_body", "malformed", "not_object")
+    )
+    bucket = ["scope", "scope_id", "bucket_id"]
+    members = F.try_variant_get("_document", "$.a", "map<string,variant>")
+    fields = objects.select(*bucket, F.explode(members).alias("field", "member"))
+    is_null = F.col("member").isNull() | F.is_variant_null("member")
+    numeric = F.coalesce(is_number(F.col("member")), F.lit(False))
+    typed = bind(
+        fields,
+        is_null=is_null,
+        is_number=numeric,
+        number=F.when(numeric, F.try_variant_get("member", "$", "double")),
+    )
+    return typed.groupBy(*bucket, "field").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("is_number").alias("numbers"),
+        F.count_if("is_null").alias("nulls"),
+        F.min("number").alias("min_number"),
+        F.max("number").alias("max_number"),
     )
-    return means.select("object_id", "readings", "avg_velocity", six_decimal_text(F.col("avg_velocity")).alias("payload"))
 
 
 def feed_retry_counts(records: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telerelay.functions.decimal_text import six_decimal_text, with_six_decimal_text
 from telerelay.functions.binding import bind
 from telerelay.functions.payloads import RELAYED_STATUSES, with_body_status, wrapped_document
-from telerelay.functions.readings import float_reading, is_nonzero
+from telerelay.functions.readings import is_nonzero, relayed_text_reading
 from telerelay.operators.feed import drop_nulls, with_key_parts
 from telerelay.sources.broker import next_write_number, to_record_layout
 from telerelay.settings import configure
@@ -47,25 +47,25 @@ def enabled_targets(targets: DataFrame) -> DataFrame:
     )
 
 
-def watched_relay(records: DataFrame, targets: DataFrame) -> DataFrame:
-    """Relay rows for every enabled target whose bucket a record belongs to.
+BUCKET_FIELD = ["t_scope", "t_scope_id", "t_bucket_id", "field"]
+
+
+def watched_fields(records: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each record of a watched bucket with every field watched in it, rendered as ``text``.
 
-    ``records`` is the decoded feed.  A record matching several targets
-    gives one row per target.  Output: target_id, partition, offset,
-    key (the target's metric key) and value (six-decimal text).  Each body
-    of a watched bucket is parsed once, and classified once per distinct
-    field watched in its bucket, whatever the number of targets.
+    ``records`` is the decoded feed.  Each body is parsed once, and classified
+    once per distinct field watched in its bucket, whatever the number of
+    targets; :data:`BUCKET_FIELD` joins the result to them.
     """
     configure(records.sparkSession)
     watch_rows = enabled_targets(targets)
-    # The bucket and (bucket, field) sets below are projections of the
-    # enabled targets, so one row-count check bounds all three.
+    # Both sets below are projections of the enabled targets, so one
+    # row-count check bounds them.
     small = within_bound(watch_rows)
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
-    watch = side(watch_rows)
     fields = [r.field for r in watch_rows.select("field").distinct().limit(MAX_FIELD_NAMES + 1).collect()]
     known = sorted(fields) if len(fields) <= MAX_FIELD_NAMES else None
     buckets = watch_rows.select("t_scope", "t_scope_id", "t_bucket_id").distinct()
@@ -77,16 +77,22 @@ def watched_relay(records: DataFrame, targets: DataFrame) -> DataFrame:
     )
     watched = feed.join(side(buckets), same_bucket, "left_semi")
     parsed = bind(watched, _wrapped=wrapped_document(F.col("value")))
-    # Classify and render once per (record, field); targets that watch the
-    # same field of the same bucket share the result.
-    fields_of = watch_rows.select("t_scope", "t_scope_id", "t_bucket_id", "field").distinct()
-    matched = parsed.join(side(fields_of), same_bucket, "inner")
+    matched = parsed.join(side(watch_rows.select(*BUCKET_FIELD).distinct()), same_bucket, "inner")
     with_status = with_body_status(
         matched, F.col("field"), document="_wrapped", known_fields=known
     )
     relayed = with_status.filter(F.col("status").isin(*RELAYED_STATUSES))
-    rendered = with_six_decimal_text(relayed, "number", "text")
-    per_target = rendered.join(watch, ["t_scope", "t_scope_id", "t_bucket_id", "field"], "inner")
+    return with_six_decimal_text(relayed, "number", "text").select(*BUCKET_FIELD, "partition", "offset", "text")
+
+
+def watched_relay(records: DataFrame, targets: DataFrame) -> DataFrame:
+    """Relay rows for every enabled target whose bucket a record belongs to.
+
+    A record matching several targets gives one row per target.  Output:
+    target_id, partition, offset, key (the target's metric key) and value
+    (six-decimal text).
+    """
+    per_target = watched_fields(records, targets).join(bounded_broadcast(enabled_targets(targets)), BUCKET_FIELD)
     return per_target.select(
         "target_id",
         "partition",
@@ -96,19 +102,18 @@ def watched_relay(records: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def watched_averages(relayed: DataFrame, targets: DataFrame) -> DataFrame:
-    """Running mean per target of its non-zero relayed readings, as a message.
+def watched_averages(records: DataFrame, targets: DataFrame) -> DataFrame:
+    """Running mean per enabled target of its non-zero relayed readings, as a message.
 
-    Targets without a remaining reading give no row.  The grouping key is
-    the target, so each task pre-aggregates to one row per target.
+    Targets without a remaining reading give no row.  Means are taken per
+    bucket and field, one row of each per task, and only then given to the
+    targets, so more targets on a bucket add no work on its records.
     """
-    readings = bind(relayed.select("target_id", "value"), reading=float_reading(F.col("value")))
-    readings = readings.filter(is_nonzero(F.col("reading")))
-    means = readings.groupBy("target_id").agg(
+    readings = bind(watched_fields(records, targets), reading=relayed_text_reading(F.col("text")))
+    means = readings.filter(is_nonzero(F.col("reading"))).groupBy(*BUCKET_FIELD).agg(
         F.avg("reading").alias("avg_value"), F.count(F.lit(1)).alias("readings")
     )
-    keys = bounded_broadcast(targets.filter(F.col("enabled")).select("target_id", "metric_key"))
-    return means.join(keys, "target_id").select(
+    return means.join(bounded_broadcast(enabled_targets(targets)), BUCKET_FIELD).select(
         "target_id",
         "metric_key",
         "avg_value",
@@ -118,24 +123,40 @@ def watched_averages(relayed: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+SOURCE_SCHEMA = "target_id bigint, source_partition int, source_offset bigint"
+
+
 def write_watched(relayed: DataFrame, *, settings=None, path: str | None = None) -> None:
     """Write each target's relayed rows to the topic named by its metric key.
 
     With broker ``settings`` the Kafka sink routes every row by its
     ``topic`` column; with ``path`` each topic gets a stand-in folder
-    ``topic=<metric key>`` in the broker record layout.
+    ``topic=<metric key>`` in the broker record layout, which also keeps each
+    row's target and source position (see :func:`read_watched`).
     """
     if (settings is None) == (path is None):
         raise ValueError("give exactly one of settings (a broker) or path (stand-in folders)")
-    rows = relayed.select(F.col("key").alias("topic"), "key", "value")
     if settings is not None:
         (
-            rows.select("topic", F.col("key").cast("string"), F.col("value").cast("string"))
+            relayed.select(F.col("key").alias("topic"), F.col("key").cast("string"), F.col("value").cast("string"))
             .write.format("kafka")
             .options(**settings.options())
             .save()
         )
         return
     number = next_write_number(relayed.sparkSession, path)
-    records = to_record_layout(rows, F.col("topic"), number)
+    source = ["target_id", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")]
+    records = to_record_layout(relayed, F.col("key"), number, also=source)
     records.write.mode("append").partitionBy("topic").parquet(path)
+
+
+def read_watched(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that :func:`write_watched` put into stand-in folders, as :func:`watched_relay` gave them."""
+    written = spark.read.schema(f"key binary, value binary, {SOURCE_SCHEMA}").parquet(path)
+    return written.select(
+        "target_id",
+        F.col("source_partition").alias("partition"),
+        F.col("source_offset").alias("offset"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+    )

@@ -13,6 +13,7 @@ reader options only: :class:`BrokerSettings` never prints its secrets.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -135,22 +136,32 @@ def read_metric_stream(spark: SparkSession, topic: str = "velocity", **kwargs) -
 ROWS_PER_WRITE = 1 << 33  # the most rows of one task that Spark numbers apart
 
 
-def to_record_layout(records: DataFrame, topic: str | Column, write_number: int = 0) -> DataFrame:
+def to_record_layout(
+    records: DataFrame,
+    topic: str | Column,
+    write_number: int = 0,
+    partition: Column | None = None,
+    also: Sequence[Column] = (),
+) -> DataFrame:
     """Key/value text rows as broker records bound for ``topic``.
 
-    ``partition`` is the input's Spark partition and ``offset`` the row's
-    position in it after all rows of earlier writes (as a broker would assign
-    them per partition), and ``timestamp`` the write time.
+    ``partition`` is the input's Spark partition unless given, and ``offset``
+    grows with the row's position, after all rows of earlier writes (as a
+    broker would assign them per partition); ``timestamp`` is the write time.
+    Columns in ``also`` follow; readers of the topic do not see them.
     """
-    row = F.monotonically_increasing_id() % ROWS_PER_WRITE
+    row = F.monotonically_increasing_id()
+    if partition is None:
+        partition, row = F.spark_partition_id(), row % ROWS_PER_WRITE
     return records.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         (F.lit(topic) if isinstance(topic, str) else topic).alias("topic"),
-        F.spark_partition_id().alias("partition"),
+        partition.alias("partition"),
         (row + write_number * ROWS_PER_WRITE).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
+        *also,
     )
 
 
@@ -162,6 +173,11 @@ def next_write_number(spark: SparkSession, path: str) -> int:
     return 0 if last is None else last // ROWS_PER_WRITE + 1
 
 
+def spread_partition(partitions: int) -> Column:
+    """One of ``partitions`` for each row by its source position, so a row sent again goes to the same."""
+    return F.pmod(F.xxhash64("partition", "offset"), F.lit(partitions)).cast("int")
+
+
 def write_topic(
     records: DataFrame,
     topic: str,
@@ -169,12 +185,14 @@ def write_topic(
     settings: BrokerSettings | None = None,
     path: str | None = None,
     mode: str = "append",
-    partitions: int | None = None,
+    partition: Column | None = None,
+    also: Sequence[Column] = (),
 ) -> None:
     """Write key/value text rows to ``topic`` (Kafka) or a stand-in folder.
 
     Records of one metric all have the same key, which Kafka would put into
-    one partition.  With ``partitions``, rows go to that many in turn.
+    one partition; ``partition`` names another for each row (see
+    :func:`spread_partition`).  A stand-in folder also keeps the columns in ``also``.
 
     Each row is written once per successful task; a retried task may write
     again (at-least-once), as with the Kafka producer.
@@ -183,8 +201,8 @@ def write_topic(
         raise ValueError("give exactly one of settings (a broker) or path (a stand-in folder)")
     if settings is not None:
         columns = [F.col("key").cast("string"), F.col("value").cast("string")]
-        if partitions:
-            columns.append((F.monotonically_increasing_id() % partitions).cast("int").alias("partition"))
+        if partition is not None:
+            columns.append(partition.alias("partition"))
         (
             records.select(*columns)
             .write.format("kafka")
@@ -194,4 +212,4 @@ def write_topic(
         )
         return
     number = next_write_number(records.sparkSession, path)
-    to_record_layout(records, topic, number).write.mode(mode).parquet(path)
+    to_record_layout(records, topic, number, partition, also).write.mode(mode).parquet(path)

@@ -1,7 +1,7 @@
 """The relay as a Structured Streaming query.
 
-Each micro-batch of the change feed is annotated once and persisted for the
-duration of the batch, then written to up to three sinks:
+Each micro-batch of the change feed is annotated once.  Its relayed and rejected
+records are persisted for the duration of the batch and written to up to three sinks:
 
 * the relayed metric records (a Kafka topic, or a stand-in folder in the
   broker layout);
@@ -27,7 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from telerelay.operators.feed import (
     annotate_records,
     fail_on_rejects,
+    is_relayed,
     quarantine,
+    rejection_reason,
     relayed_metrics,
     trace_lines,
 )
@@ -59,7 +61,10 @@ def relay_batch(
     on_error: str = "drop",
 ) -> int:
     """Relay one micro-batch to the sinks; returns the forwarded count."""
-    annotated = annotate_records(batch, target, field).persist()
+    annotated = annotate_records(batch, target, field)
+    # Other records are written nowhere, and bodies only with rejected records.
+    rejected = rejection_reason().isNotNull()
+    annotated = annotated.filter(is_relayed() | rejected).withColumn("value", F.when(rejected, F.col("value"))).persist()
     try:
         if on_error == "fail":
             # Evaluate the check over the whole batch before any sink writes.
