@@ -23,9 +23,9 @@ from telerelay.llm.ragged import offsets_of, run_indices, text_slices
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 NGRAM_SIZES = (3, 4, 5)
-LEAST_TEXTS = 5  # n-grams of fewer training texts keep a zero vector
+LEAST_TEXTS = 20  # n-grams of fewer training texts keep a zero vector
 STEPS = 150
-DECAY = 0.0005
+DECAY = 0.00003
 TOXIC_SHARE = 1 / 3  # weight of the toxic texts in training, however rare they are
 
 
