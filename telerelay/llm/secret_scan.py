@@ -27,7 +27,13 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 KINDS = ("assign", "access", "hex", "random")
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"(?<![0-9a-f])[0-9a-f]{24,}"
-ENCODED_RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
+# Base64 has '+' and '/', base64url '-' and '_'.  A '/' may also end a part of a path, so the
+# parts between slashes are runs too.  No two patterns find the same run.
+ENCODED_RUNS = (
+    r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}",
+    r"(?<![A-Za-z0-9+])(?:(?<=[_-])|(?=[A-Za-z0-9]*+[+_-]))[A-Za-z0-9+]{24,}",
+    r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+]*+/)[A-Za-z0-9+/]{24,}",
+)
 LEAST_VALUE = 6
 
 # Encodings from the smallest alphabet on; a run must fit the first pattern that applies.
@@ -131,12 +137,27 @@ def randomness(run: Column) -> Column:
 
 
 def random_candidates(text: Column) -> Column:
-    """Long encoded runs of a text, each with its p-value for being random."""
-    spans = pattern_spans(text, ENCODED_RUN, "random")
+    """Long encoded runs of a text, each with its p-value for being random.  Runs may overlap."""
+    spans = F.concat(*[pattern_spans(text, pattern, "random") for pattern in ENCODED_RUNS])
     judged = F.transform(spans, lambda s: F.struct(s.alias("span"), randomness(s["found"]).alias("p")))
     return F.filter(judged, lambda c: c["p"].isNotNull())
 
 
+def _outermost(spans: Column) -> Column:
+    """``spans`` without those that lie within another."""
+    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,found:string>>")
+    longest_first = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s.alias("span"))))
+    return F.aggregate(
+        longest_first,
+        F.struct(F.lit(0).alias("at"), none.alias("spans")),
+        lambda state, s: F.struct(
+            F.greatest(state["at"], s["span"]["end"]).alias("at"),
+            F.when(s["span"]["end"] > state["at"], F.concat(state["spans"], F.array(s["span"]))).otherwise(state["spans"]).alias("spans"),
+        ),
+        lambda state: state["spans"],
+    )
+
+
 def _band(length: Column) -> Column:
     return sum(((length >= least).cast("int") for least in LENGTH_BANDS[1:]), F.lit(0))
 
@@ -168,8 +189,8 @@ def scan_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     """Add ``into``: the secrets of each whole text, as (start, rank, kind, end) by start, then kind.
 
     Positions count code points, ends are exclusive.  Strings found by their
-    randomness are left out where they overlap a known form.  A null text has
-    no secrets.  A column named ``into`` is replaced.
+    randomness are left out where they overlap a known form or lie within a
+    longer one.  A null text has no secrets.  A column named ``into`` is replaced.
     """
     limits = F.array(*[F.lit(limit) for limit in rejection_limits(docs, text)])
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -180,7 +201,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
             lambda c: (c["p"] > F.get(limits, _band(F.length(c["span"]["found"]))))
             & ~F.exists(known, lambda k: (k["start"] < c["span"]["end"]) & (c["span"]["start"] < k["end"])),
         )
-        return F.array_sort(F.concat(known, F.transform(random, lambda c: c["span"])))
+        return F.array_sort(F.concat(known, _outermost(F.transform(random, lambda c: c["span"]))))
 
     spans = _bind(known_spans(whole), merged)
     return docs.withColumn(into, F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["kind"], s["end"])))
