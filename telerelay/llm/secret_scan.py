@@ -11,7 +11,7 @@ method joins them into one p-value.
 
 Ordinary text fails these tests, and the longer it is the more clearly.  So
 p-values are judged within bands of length: the Benjamini-Hochberg procedure
-over all candidates of a band decides which are *not* random while controlling
+over the candidates of a band decides which are *not* random while controlling
 the share of real secrets among those.  What remains is reported.
 """
 
@@ -50,7 +50,7 @@ ENCODINGS = (
 )
 CELLS = 5  # an even number of degrees of freedom has a p-value in closed form
 LENGTH_BANDS = (24, 32, 48, 80, 160)
-P_BINS = 1000
+BINS_PER_DECADE = 100  # of p-values, which lie between 1e-36 and 1
 FALSE_DISCOVERIES = 0.05
 
 
@@ -136,10 +136,14 @@ def randomness(run: Column) -> Column:
     ))
 
 
-def random_candidates(text: Column) -> Column:
-    """Long encoded runs of a text, each with its p-value for being random.  Runs may overlap."""
+def random_candidates(text: Column, known: Column) -> Column:
+    """Long encoded runs of a text, each with its p-value for being random.
+
+    Runs may overlap each other, but none overlaps a span of ``known``.
+    """
     spans = F.concat(*[pattern_spans(text, pattern, "random") for pattern in ENCODED_RUNS])
-    judged = F.transform(spans, lambda s: F.struct(s.alias("span"), randomness(s["found"]).alias("p")))
+    apart = F.filter(spans, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    judged = F.transform(apart, lambda s: F.struct(s.alias("span"), randomness(s["found"]).alias("p")))
     return F.filter(judged, lambda c: c["p"].isNotNull())
 
 
@@ -165,23 +169,26 @@ def _band(length: Column) -> Column:
 def rejection_limits(docs: DataFrame, text: str) -> list[float]:
     """For each length band, the p-value up to which a candidate counts as not random.
 
-    Benjamini-Hochberg over all candidates of the table, from counts of
-    rounded-up p-values: at most ``P_BINS`` numbers per band reach the driver.
+    Benjamini-Hochberg over all candidates of the table, from counts of p-values
+    in bins of equal ratio, so that it is as exact for the smallest ones: the
+    limit is that of the single p-values to within one bin.  A few thousand
+    numbers per band reach the driver at most.
     """
+    whole = F.coalesce(F.col(text), F.lit(""))
     counts = (
-        docs.select(F.explode(random_candidates(F.coalesce(F.col(text), F.lit("")))).alias("c"))
-        .groupBy(_band(F.length("c.span.found")).alias("band"), F.ceil(F.col("c.p") * P_BINS).cast("int").alias("bin"))
-        .count()
+        docs.select(F.explode(_bind(known_spans(whole), lambda known: random_candidates(whole, known))).alias("c"))
+        .groupBy(_band(F.length("c.span.found")).alias("band"), F.ceil(F.log10("c.p") * BINS_PER_DECADE).cast("int").alias("bin"))
+        .agg(F.count("*").alias("n"), F.max("c.p").alias("largest"))
         .collect()
     )
     limits = [0.0] * len(LENGTH_BANDS)
     for band in range(len(LENGTH_BANDS)):
-        bins = sorted((row["bin"], row["count"]) for row in counts if row["band"] == band)
+        bins = sorted((row["largest"], row["n"]) for row in counts if row["band"] == band)
         total, below = sum(n for _, n in bins), 0
-        for bin_, n in bins:
+        for largest, n in bins:
             below += n
-            if bin_ / P_BINS <= FALSE_DISCOVERIES * below / total:
-                limits[band] = bin_ / P_BINS
+            if largest <= FALSE_DISCOVERIES * below / total:
+                limits[band] = largest
     return limits
 
 
@@ -197,9 +204,8 @@ def scan_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
 
     def merged(known: Column) -> Column:
         random = F.filter(
-            random_candidates(whole),
-            lambda c: (c["p"] > F.get(limits, _band(F.length(c["span"]["found"]))))
-            & ~F.exists(known, lambda k: (k["start"] < c["span"]["end"]) & (c["span"]["start"] < k["end"])),
+            random_candidates(whole, known),
+            lambda c: c["p"] > F.get(limits, _band(F.length(c["span"]["found"]))),
         )
         return F.array_sort(F.concat(known, _outermost(F.transform(random, lambda c: c["span"]))))
 
