@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telerelay.llm.exact_dedup import exact_duplicate_groups
+from telerelay.llm.exact_dedup import NO_ID, exact_duplicate_groups
 from telerelay.llm.packing import pack_sequences
 from telerelay.llm.quality import quality_scorer
 from telerelay.llm.queries import LEAST_QUALITY, SEQUENCE_TOKENS, fit_quality, read_table
@@ -29,15 +29,27 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return docs.where(score("text") >= LEAST_QUALITY)
 
 
+def one_row_each(docs: DataFrame, staying: DataFrame, group: str) -> DataFrame:
+    """One row of ``docs`` for each ``group`` of ``staying``, whose rows in a group have the same ``doc_id``.
+
+    Rows are found by id and text, as an id may occur with several texts, and
+    a row that is there several times stays once.
+    """
+    known_id = F.coalesce("doc_id", F.lit(NO_ID))
+    chosen = staying.groupBy(group, known_id.alias("_id")).agg(F.min("text_hash").alias("_text")).select("_id", "_text")
+    rows = docs.withColumns({"_id": known_id, "_text": F.xxhash64("text")}).dropDuplicates(["_id", "_text"])
+    return rows.join(chosen, ["_id", "_text"], "left_semi").select(docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest id."""
-    return docs.join(exact_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return one_row_each(docs, exact_duplicate_groups(docs).where("kept"), "text_sha256")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
     groups = near_duplicate_groups(docs, shingle=3, radius=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return one_row_each(docs, groups.where("doc_id <=> component_id"), "component")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

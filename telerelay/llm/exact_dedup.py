@@ -28,6 +28,7 @@ from telerelay.llm.storage import write_shared
 
 BUCKET_BYTES = 4 << 20
 COMBINE_BYTES = 16 << 20
+NO_ID = -(1 << 63)  # stands for a null id, so that any other is larger
 HISTOGRAM_SLACK = 4  # bits counted beyond those that evenly spread texts need
 
 
@@ -66,7 +67,7 @@ def _hash(text: bytes) -> int:
 
 
 def text_keys(docs: DataFrame) -> DataFrame:
-    """``(doc_id, hash, n_bytes, text_sha256)`` of the normalised text of each row."""
+    """``(doc_id, hash, n_bytes, text_sha256, text_hash)`` of each row; all but the last of its normalised text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,11 +79,13 @@ def text_keys(docs: DataFrame) -> DataFrame:
                         pa.array(map(_hash, texts), pa.int64()),
                         pa.array(map(len, texts), pa.int64()),
                         pa.array([hashlib.sha256(t).hexdigest() for t in texts]),
+                        part.column("text_hash"),
                     ],
-                    ["doc_id", "hash", "n_bytes", "text_sha256"],
+                    ["doc_id", "hash", "n_bytes", "text_sha256", "text_hash"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, hash long, n_bytes long, text_sha256 string")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(run, "doc_id long, hash long, n_bytes long, text_sha256 string, text_hash long")
 
 
 def combined_texts(docs: DataFrame, directory: np.ndarray) -> DataFrame:
@@ -104,7 +107,7 @@ def combined_texts(docs: DataFrame, directory: np.ndarray) -> DataFrame:
         held = 0
         for batch in batches:
             for part in text_slices(batch, "text"):
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), _normalised(part)):
+                for doc_id, text in zip(pc.fill_null(part.column("doc_id"), NO_ID).to_pylist(), _normalised(part)):
                     group = groups.get(text)
                     if group:
                         group[:] = max(group[0], doc_id), group[1] + 1
@@ -159,12 +162,14 @@ def _index_rows(hashes: list[int], found: list[tuple]) -> pa.RecordBatch:
 
 
 def exact_duplicate_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """``(doc_id, keep_id, group_size, kept, text_sha256)`` for each row of ``docs``.
+    """``(doc_id, keep_id, group_size, kept, text_sha256, text_hash)`` for each row of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A null
     text counts as empty.  Of equal texts the largest ``doc_id`` stays; rows
-    that repeat that id with the same text are all marked ``kept``.  An empty
-    table gives an empty result.
+    that repeat that id with the same text are all marked ``kept``.  A null id
+    comes before all others, so it stays only where no copy has an id.
+    ``text_hash`` is the hash of the text as it is, to find the row again.  An
+    empty table gives an empty result.
     """
     keys = write_shared(text_keys(docs), "text_keys")
     distinct = keys.groupBy("hash").agg(F.max("n_bytes").alias("n_bytes"))
@@ -177,5 +182,10 @@ def exact_duplicate_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) ->
         sizes[row.prefix] = row.n
     index = chain_copies(combined_texts(docs, build_directory(sizes, bucket_bytes)))
     return keys.join(index, ["hash", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id",
+        F.nullif("keep_id", F.lit(NO_ID)).alias("keep_id"),
+        "group_size",
+        (F.coalesce("doc_id", F.lit(NO_ID)) == F.col("keep_id")).alias("kept"),
+        "text_sha256",
+        "text_hash",
     )

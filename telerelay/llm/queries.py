@@ -56,7 +56,7 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
-    return exact_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return exact_duplicate_groups(read_table(spark, tables_dir, "documents")).drop("text_hash")
 
 
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,18 +71,19 @@ def fingerprints_of(texts: list[bytes], shingle: int) -> np.ndarray:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``(doc_id, fingerprint)`` per document; the fingerprint's 64 bits as a long."""
+    """``(doc_id, fingerprint, text_hash)`` per document; the fingerprint's 64 bits as a long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 texts = pc.fill_null(part.column("text"), "").cast(pa.binary()).to_pylist()
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(fingerprints_of(texts, shingle).view(np.int64))],
-                    ["doc_id", "fingerprint"],
+                    [part.column("doc_id"), pa.array(fingerprints_of(texts, shingle).view(np.int64)), part.column("text_hash")],
+                    ["doc_id", "fingerprint", "text_hash"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(run, "doc_id long, fingerprint long, text_hash long")
 
 
 def close_links(members: np.ndarray, groups: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,12 +131,14 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for each row of ``docs``.
+    """``(doc_id, fingerprint, component_id, component, text_hash)`` for each row of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Null and
     empty texts have fingerprint zero and are linked like any other.
-    ``component_id`` is the smallest ``doc_id`` reachable.  An empty table
-    gives an empty result.
+    ``component_id`` is the smallest ``doc_id`` reachable, null only where no
+    document of the group has an id; ``component`` is the group's least
+    fingerprint, and ``text_hash`` the hash of the text, to find the row again.
+    An empty table gives an empty result.
     """
     rows = write_shared(with_fingerprints(docs, shingle), "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
@@ -144,5 +147,5 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
         "component", F.coalesce("component", "fingerprint")
     )
     first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = grouped.join(first, "component").select("fingerprint", "component_id")
-    return rows.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = grouped.join(first, "component").select("fingerprint", "component_id", "component")
+    return rows.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id", "component", "text_hash")
