@@ -20,18 +20,22 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# No known sentence lacks all of these, so other texts need no further look.
-HINT = r"(?i)licen[cs]e|public\W+domain|software|redistribution|(?:released|distributed|published|available)\W+under"
 SENTENCE_END = r"(?<=[.!?])\s++(?![0-9])|\n\s*\n"
 UNKNOWN = "-"
 
 # Patterns are written for normalised sentences; a space also stands for a line break.
 NAMING = (
-    r"(?:spdx license identifier"
-    r"|(?:th(?:is|e) (?:\w+ ){1,5}(?:is|are) )?(?:dual )?(?:licen[cs]ed|released|distributed|published|(?:made )?available) under"
-    r"|this (?:\w+ ){1,4}is subject to the terms of"
-    r"|(?:this (?:\w+ ){1,3}is free software )?you can redistribute it and or modify it under the terms of)"
+    r"(?:license identifier"
+    r"|(?:licen[cs]ed|released|distributed|published|available) under"
+    r"|licen[cs]es this \w+ to you under"
+    r"|is subject to the terms of"
+    r"|you (?:can|may) redistribute it and or modify it under the terms of)"
 )
+# "License: X" is read like the tag "SPDX-License-Identifier: X".
+LABEL = r"""licen[cs]e["'`*]*\x20*[:=]"""
+# A grant has any subject, but none of these up to three words before it.
+DENIAL = r"(?:not|never|no longer|nor|neither|nothing|none|cannot|n t)"
+GRANT = rf"(?<!\w)(?={NAMING})(?<!{DENIAL}{r'(?: \w{1,20}|)' * 3} ){NAMING}"
 WORDS_BEFORE_NAME = 12
 
 
@@ -44,7 +48,7 @@ def _gnu_names() -> dict[str, str]:
     ):
         for version in versions:
             number = version.replace(".0", "(?: 0)?+").replace(".", " ")
-            name = rf"(?:gnu {long} public licen[cs]e|(?:gnu )?{short.lower()})(?: as published by the free software foundation)?(?: either)? (?:version |v)?{number}(?! [0-9])"
+            name = rf"(?:gnu {long} public licen[cs]e|(?:gnu )?{short.lower()})(?: as published by the free software foundation)?(?: either)? ?(?:version |v)?{number}(?! [0-9])"
             later = r"(?:\+|(?: \w+){0,8}? later)"
             names[f"{short}-{version}-or-later"] = name + later
             names[f"{short}-{version}-only"] = rf"{name}(?!\w|{later})"
@@ -102,27 +106,36 @@ LICENSE_RULES = [
 ]
 
 
+# Texts without any known sentence need no further look.  Between words a text may have any signs.
+HINT = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{LABEL}|" + "|".join([NAMING, *LICENSE_SENTENCES.values()]).replace(" ", r"[^\p{L}\p{N}+]+") + ")"
+
+
+def _spaced(pattern: str) -> str:
+    return pattern.replace(" ", r"\s") + r"(?!\w)"
+
+
 def _at_line_start(pattern: str) -> str:
-    return "(?m)^" + pattern.replace(" ", r"\s") + r"(?!\w)"
+    return "(?m)^" + _spaced(pattern)
 
 
 def normalised_sentences(text: Column) -> Column:
     """The sentences of ``text`` that have letters, as an array of normalised strings."""
-    spaced = lambda s: F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}+\n]+", " ")
+    labelled = lambda s: F.regexp_replace(F.lower(s), LABEL, "license identifier ")
+    spaced = lambda s: F.regexp_replace(labelled(s), r"[^\p{L}\p{N}+\n]+", " ")
     lines = F.transform(F.split(text, SENTENCE_END, -1), lambda s: F.trim(F.regexp_replace(spaced(s), r" ?\n[\n ]*", "\n")))
     return F.filter(lines, lambda s: s.rlike(r"\p{L}"))
 
 
 def sentence_identifiers(sentence: Column) -> Column:
     """Identifiers of the known license sentences within a normalised sentence, or ``UNKNOWN``."""
-    naming = NAMING + rf" (?:\S+ ){{0,{WORDS_BEFORE_NAME}}}?"
-    listed = lambda patterns, before: F.array_compact(F.array(*[
-        F.when(sentence.rlike(_at_line_start(before + pattern)), F.lit(name)) for name, pattern in patterns.items()
+    naming = GRANT + rf" (?:(?!{DENIAL} )\S+ ){{0,{WORDS_BEFORE_NAME}}}?"
+    listed = lambda patterns, whole: F.array_compact(F.array(*[
+        F.when(sentence.rlike(whole(pattern)), F.lit(name)) for name, pattern in patterns.items()
     ]))
     none = F.array().cast("array<string>")
-    named = F.when(sentence.rlike(_at_line_start(NAMING)), listed(LICENSE_NAMES, naming)).otherwise(none)
+    named = F.when(sentence.rlike(_spaced(GRANT)), listed(LICENSE_NAMES, lambda name: _spaced(naming + name))).otherwise(none)
     any_known = _at_line_start(f"(?:{'|'.join(LICENSE_SENTENCES.values())})")
-    known = F.when(sentence.rlike(any_known), listed(LICENSE_SENTENCES, "")).otherwise(none)
+    known = F.when(sentence.rlike(any_known), listed(LICENSE_SENTENCES, _at_line_start)).otherwise(none)
     found = F.concat(known, named)
     return F.transform(F.array(found), lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.array(F.lit(UNKNOWN))))[0]
 

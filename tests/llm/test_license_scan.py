@@ -1,4 +1,4 @@
-from telerelay.llm.license_scan import scan_licenses
+from telerelay.llm.license_scan import LICENSE_SENTENCES, scan_licenses
 
 MIT_TEXT = """Copyright (c) 2020 Example
 
@@ -38,6 +38,16 @@ CASES = [
     ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
     ("This work is not licensed under the MIT License.", []),
     ("Licensed under the Apache License, Version 2.0.\nReleased under the MIT License.", ["Apache-2.0", "MIT"]),
+    ("Example Tools is licensed under the MIT License.", ["MIT"]),
+    ("Code released under the MIT License", ["MIT"]),
+    ("All files and\ndocuments here are licensed\nunder the Apache License 2.0.", ["Apache-2.0"]),
+    ("You can redistribute it and/or modify it under the terms of the GPL v3", ["GPL-3.0-only"]),
+    ("# Example\nLicense: MIT", ["MIT"]),
+    ('  "license": "MIT",', ["MIT"]),
+    ("**License**: GPLv3", ["GPL-3.0-only"]),
+    ("The tools are not\nlicensed under the MIT License.", []),
+    ("Example Tools isn't released under the MIT License.", []),
+    ("Die License mit Anhang.", []),
     (MIT_TEXT, ["MIT"]),
     (BSD_TEXT.format(" * 3. Neither the name of the copyright holder may be used to endorse products."), ["BSD-3-Clause"]),
     (BSD_TEXT.format(" *"), ["BSD-2-Clause"]),
@@ -52,6 +62,26 @@ def test_licenses_by_sentences(documents):
     assert all(r.licenses.unmatched == [] for r in rows.values() if r.licenses.names)
 
 
+def test_each_known_sentence_is_found_on_its_own(documents):
+    examples = {
+        "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "keep-notice": "The above copyright notice and this permission notice shall be included",
+        "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided",
+        "free-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "redistribute": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted",
+        "keep-in-source": "Redistributions of source code must retain the above copyright notice",
+        "keep-in-binary": "Redistributions in binary form must reproduce the above copyright notice",
+        "no-endorsement": "Neither the name of",
+        "as-is": 'THIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS"',
+        "no-liability": "In no event shall",
+        "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications",
+        "public-domain": "This is free and unencumbered software released into the public domain",
+    }
+    assert examples.keys() == LICENSE_SENTENCES.keys()
+    rows = scan_licenses(documents(list(examples.values()))).orderBy("doc_id").collect()
+    assert [r.licenses.sentences for r in rows] == [[name] for name in examples]
+
+
 def test_changed_license_is_left_for_review(documents):
     changed = MIT_TEXT.replace("THE SOFTWARE IS", "Use by rivals is forbidden. THE SOFTWARE IS")
     row = scan_licenses(documents([changed])).first()
