@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over a folder of tables (``documents``, ``embeddings``, ``labels``).
+"""Ready-to-run jobs over a folder of tables (``documents``, ``embeddings``, ``labels``, ``pages``, ``conversations``).
 
 Each takes ``(spark, tables_dir)`` and applies one operator, with production
 parameters, to every row and whole text of its table.
@@ -21,10 +21,17 @@ from telerelay.llm.simhash import near_duplicate_groups
 from telerelay.llm.token_pieces import token_pieces
 from telerelay.llm.tokenize import token_decoder, token_encoder, tokenizer_path
 from telerelay.llm.toxicity import toxicity_scorer, train_toxicity
+from telerelay.llm.url_filter import UrlRule, judge_urls
 
 SEQUENCE_TOKENS = 2048
 LEAST_QUALITY = 0.3
 LEAST_TOXICITY = 0.7
+URL_RULES = [
+    UrlRule("block", "net"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -126,3 +133,8 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every crawled page may be used, by rules that also hold for its aliases."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
