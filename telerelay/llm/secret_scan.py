@@ -52,6 +52,8 @@ CELLS = 5  # an even number of degrees of freedom has a p-value in closed form
 LENGTH_BANDS = (24, 32, 48, 80, 160)
 BINS_PER_DECADE = 100  # of p-values, which lie between 1e-36 and 1
 FALSE_DISCOVERIES = 0.05
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int,found:string>>"
+STRETCH = 256  # characters of the pieces from which a redacted text is put together
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -59,31 +61,41 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def running(values: Column, start: int, join: Callable[[Column, Column], Column]) -> Column:
+    """``join`` of each of the integers ``values`` with all before it, in a time that grows like a sort's.
+
+    Each pass joins every value with what lies twice as far back as in the last one.
+    """
+    passes = F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
+    back = lambda so_far, step: F.concat(F.array_repeat(F.lit(start), F.pow(F.lit(2), step).cast("int")), so_far)
+    return F.aggregate(
+        F.sequence(F.lit(0), passes), values,
+        lambda so_far, step: F.zip_with(so_far, F.slice(back(so_far, step), 1, F.size(so_far)), join),
+    )
+
+
+def running_end(spans: Column) -> Column:
+    """The largest end of each of ``spans`` and those before it."""
+    return running(F.transform(spans, lambda s: s["end"]), 0, lambda a, b: F.greatest(a, b))
+
+
 def pattern_spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Column:
     """Leftmost matches of ``pattern`` as an array of (start, rank, kind, end, found).
 
     Positions count code points; ``found`` is the text of ``value_group``.
     """
-    rank = KINDS.index(kind)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,found:string>>")
 
     def located(found: Column) -> Column:
-        parts = F.struct(found.alias("whole"), F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("values"))
-        return _bind(parts, lambda p: F.aggregate(
-            F.arrays_zip(p["whole"], p["values"], F.slice(p["gaps"], 1, F.size(p["whole"])).alias("gap")),
-            F.struct(F.lit(0).alias("at"), none.alias("spans")),
-            lambda state, match: _bind(state["at"] + F.length(match["gap"]), lambda start: F.struct(
-                (start + F.length(match["whole"])).alias("at"),
-                F.concat(state["spans"], F.array(F.struct(
-                    start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                    (start + F.length(match["whole"])).alias("end"), match["values"].alias("found"),
-                ))).alias("spans"),
-            )),
-            lambda state: state["spans"],
+        lengths = F.zip_with(found, F.slice(F.split(text, pattern, -1), 1, F.size(found)), lambda match, gap: F.length(match) + F.length(gap))
+        ends = _bind(lengths, lambda n: running(n, 0, lambda a, b: a + b))
+        values = found if value_group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
+        return F.transform(F.arrays_zip(found.alias("whole"), values.alias("value"), ends.alias("end")), lambda m: F.struct(
+            (m["end"] - F.length(m["whole"])).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"),
+            m["end"].alias("end"), m["value"].alias("found"),
         ))
 
-    return _bind(matches, lambda found: F.when(F.size(found) > 0, located(found)).otherwise(none))
+    return _bind(matches, lambda found: F.when(F.size(found) > 0, located(found)).otherwise(F.array().cast(SPANS)))
 
 
 def known_spans(text: Column) -> Column:
@@ -142,24 +154,30 @@ def random_candidates(text: Column, known: Column) -> Column:
     Runs may overlap each other, but none overlaps a span of ``known``.
     """
     spans = F.concat(*[pattern_spans(text, pattern, "random") for pattern in ENCODED_RUNS])
-    apart = F.filter(spans, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    apart = _bind(spans, lambda found: F.when((F.size(found) > 0) & (F.size(known) > 0), _clear_of(found, known)).otherwise(found))
     judged = F.transform(apart, lambda s: F.struct(s.alias("span"), randomness(s["found"]).alias("p")))
     return F.filter(judged, lambda c: c["p"].isNotNull())
 
 
+def _clear_of(spans: Column, known: Column) -> Column:
+    """``spans`` that overlap none of ``known``."""
+    # In order of starts of known spans and ends of others, the known ones before an end are those that start before it.
+    event = lambda at, known_end, span: F.struct(at.alias("at"), (known_end > 0).alias("is_known"), known_end.alias("end"), span.alias("span"))
+    no_span = F.lit(None).cast(SPANS[len("array<") : -1])
+    events = F.array_sort(F.concat(
+        F.transform(known, lambda k: event(k["start"], k["end"], no_span)), F.transform(spans, lambda s: event(s["end"], F.lit(0), s))
+    ))
+    reached = _bind(events, lambda e: F.zip_with(e, running_end(e), lambda at, end: F.struct(at["span"].alias("span"), end.alias("end"))))
+    return F.transform(F.filter(reached, lambda r: r["span"]["start"] >= r["end"]), lambda r: r["span"])
+
+
 def _outermost(spans: Column) -> Column:
     """``spans`` without those that lie within another."""
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,found:string>>")
-    longest_first = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s.alias("span"))))
-    return F.aggregate(
-        longest_first,
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda state, s: F.struct(
-            F.greatest(state["at"], s["span"]["end"]).alias("at"),
-            F.when(s["span"]["end"] > state["at"], F.concat(state["spans"], F.array(s["span"]))).otherwise(state["spans"]).alias("spans"),
-        ),
-        lambda state: state["spans"],
-    )
+    longest_first = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["end"].alias("end"), s.alias("span"))))
+    reached = _bind(longest_first, lambda found: F.zip_with(
+        found, F.slice(F.concat(F.array(F.lit(0)), running_end(found)), 1, F.size(found)), lambda s, before: F.struct(s["span"].alias("span"), before.alias("before"))
+    ))
+    return F.transform(F.filter(reached, lambda r: r["span"]["end"] > r["before"]), lambda r: r["span"])
 
 
 def _band(length: Column) -> Column:
@@ -214,16 +232,26 @@ def scan_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
 
 
 def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every secret replaced by ``mark``; overlapping ones become one mark."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
-    def step(state: Column, s: Column) -> Column:
-        inside = s["start"] < state["at"]
-        before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.struct(
-            F.when(inside, state["done"]).otherwise(F.concat(state["done"], before, F.lit(mark))).alias("done"),
-            F.greatest(state["at"], s["end"]).alias("at"),
+    """``text`` with every secret replaced by ``mark``; overlapping ones become one mark.
+
+    ``secrets`` is sorted by start, as :func:`scan_secrets` gives it.
+    """
+
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        first, last = (start / STRETCH).cast("int"), (end / STRETCH).cast("int")
+        rest = lambda i, a, n: F.coalesce(F.substring(F.get(pieces, i), a + 1, n), F.lit(""))
+        inner = F.array_join(F.slice(pieces, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+        return F.when(first == last, rest(first, start % STRETCH, end - start)).otherwise(
+            F.concat(rest(first, start % STRETCH, F.lit(STRETCH)), inner, rest(last, F.lit(0), end % STRETCH))
         )
 
-    cut = F.aggregate(secrets, start, step, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, cut).otherwise(text)
+    def cut(parts: Column) -> Column:
+        pieces, ends = parts["pieces"], parts["ends"]
+        kept = F.zip_with(secrets, F.slice(ends, 1, F.size(secrets)), lambda s, before: F.when(
+            s["start"] >= before, F.concat(between(pieces, before, s["start"]), F.lit(mark))
+        ).otherwise(F.lit("")))
+        return F.concat(F.array_join(kept, ""), between(pieces, F.element_at(ends, -1), F.length(text)))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{STRETCH}}}"), F.lit(0))
+    parts = F.struct(pieces.alias("pieces"), F.concat(F.array(F.lit(0)), running_end(secrets)).alias("ends"))
+    return F.when(F.size(secrets) > 0, _bind(parts, cut)).otherwise(text)
