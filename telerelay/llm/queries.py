@@ -19,7 +19,7 @@ from telerelay.llm.quality import QualityModel, quality_scorer, train_quality
 from telerelay.llm.secret_scan import scan_secrets
 from telerelay.llm.simhash import near_duplicate_groups
 from telerelay.llm.token_pieces import token_pieces
-from telerelay.llm.tokenize import token_decoder, token_encoder, tokenizer_path
+from telerelay.llm.tokenize import token_round_trip, tokenizer_path
 from telerelay.llm.toxicity import toxicity_scorer, train_toxicity
 from telerelay.llm.url_filter import UrlRule, judge_urls
 
@@ -44,14 +44,13 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     Shows that encoding is reproducible (``ids_sha256``) and loses nothing
     (``decoded_sha256`` is that of the text).
     """
-    path = tokenizer_path("byte_bpe_50k.json")
-    encode, decode = token_encoder(spark, path), token_decoder(spark, path)
-    coded = read_table(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    code = token_round_trip(spark, tokenizer_path("byte_bpe_50k.json"))
+    coded = read_table(spark, tables_dir, "documents").select("doc_id", code("text").alias("coded"))
     return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 

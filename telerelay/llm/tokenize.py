@@ -131,17 +131,27 @@ def load_encoder(path: str) -> TextEncoder:
     return TextEncoder(load_automaton(path), pattern, any(n["type"] == "Lowercase" for n in normalizers))
 
 
-def encoded_batches(encoder: TextEncoder, texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Lists of ids for arrays of texts."""
-    for array in texts:
-        ids, counts = [], []
-        for part in text_slices(pa.record_batch([pc.fill_null(array, "")], ["text"]), "text", SLICE_BYTES):
-            found, sizes = encoder.encode(part.column(0))
-            ids.append(found)
-            counts.append(sizes)
-        offsets = offsets_of(np.concatenate(counts)) if counts else np.zeros(1, np.int64)
-        values = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32), pa.int32())
-        yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+def encoded_lists(encoder: TextEncoder, texts: pa.Array) -> pa.ListArray:
+    """Lists of ids for an array of texts."""
+    ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for part in text_slices(pa.record_batch([pc.fill_null(texts, "")], ["text"]), "text", SLICE_BYTES):
+        found, sizes = encoder.encode(part.column(0))
+        ids.append(found)
+        counts.append(sizes)
+    return pa.ListArray.from_arrays(pa.array(offsets_of(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+
+
+def decoded_texts(automaton: BpeAutomaton, lists: pa.ListArray) -> pa.Array:
+    """The texts of lists of ids."""
+    texts: list[str] = []
+    for start in range(0, len(lists), 256):
+        part = lists.slice(start, 256)
+        counts = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
+        labels, sizes = automaton.decode(part.flatten().to_numpy(zero_copy_only=False))
+        ends = offsets_of(sizes)[offsets_of(counts)].tolist()
+        data = labels.tobytes()
+        texts.extend(data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:]))
+    return pa.array(texts, pa.string())
 
 
 def token_encoder(spark: SparkSession, path: str) -> Callable[[Column], Column]:
@@ -150,7 +160,8 @@ def token_encoder(spark: SparkSession, path: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("array<int>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from encoded_batches(shared.value, texts)
+        for array in texts:
+            yield encoded_lists(shared.value, array)
 
     return encode
 
@@ -165,14 +176,22 @@ def token_decoder(spark: SparkSession, path: str) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in lists:
-            texts: list[str] = []
-            for start in range(0, len(ids), 256):
-                part = ids.slice(start, 256)
-                counts = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
-                labels, sizes = shared.value.decode(part.flatten().to_numpy(zero_copy_only=False))
-                ends = offsets_of(sizes)[offsets_of(counts)].tolist()
-                data = labels.tobytes()
-                texts.extend(data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:]))
-            yield pa.array(texts, pa.string())
+            yield decoded_texts(shared.value, ids)
 
     return decode
+
+
+def token_round_trip(spark: SparkSession, path: str) -> Callable[[Column], Column]:
+    """A function that turns a text column into structs of its ``ids`` and the ``text`` they decode to.
+
+    Does both with one automaton in memory and one pass through Python.
+    """
+    shared = spark.sparkContext.broadcast(load_encoder(path))
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def code(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for array in texts:
+            ids = encoded_lists(shared.value, array)
+            yield pa.StructArray.from_arrays([ids, decoded_texts(shared.value.automaton, ids)], ["ids", "text"])
+
+    return code

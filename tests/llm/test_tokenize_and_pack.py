@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from telerelay.llm.packing import pack_sequences, plan_packing
 from telerelay.llm.token_pieces import token_pieces
-from telerelay.llm.tokenize import token_decoder, token_encoder, tokenizer_path
+from telerelay.llm.tokenize import token_decoder, token_encoder, token_round_trip, tokenizer_path
 
 TEXTS = [
     None, "", " ", "  a   b\n\n c ", "x \t y z", "a<|endoftext|> b<|endoftext|>", "don't I'LL 12³½", "aaab" * 50, "=" * 99,
@@ -33,6 +33,15 @@ def test_decoding_gives_the_text_back(spark, documents):
     assert all(row.back == (row.text or "") for row in rows)
 
 
+def test_one_pass_equals_encoding_and_decoding(spark, documents):
+    path = tokenizer_path("byte_bpe_50k.json")
+    code, encode = token_round_trip(spark, path), token_encoder(spark, path)
+    docs = documents(TEXTS)
+    rows = docs.select("text", code("text").alias("coded"), encode("text").alias("ids")).collect()
+    assert all((row.coded.ids, row.coded.text) == (row.ids, row.text or "") for row in rows)
+    assert docs.limit(0).select(code("text")).collect() == []
+
+
 def best_fit_one_by_one(lengths, capacity):
     room = []
     for length in sorted(lengths, reverse=True):
