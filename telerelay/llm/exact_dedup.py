@@ -1,14 +1,19 @@
 """Exact duplicate texts through an extendible-hash index.
 
-Texts are equal when they are identical after lower-casing A-Z.  The index
-maps the leading bits of a text's hash to a bucket through a directory.  An
-overfull bucket is split by its next bit; when it already uses every bit of
-the directory, the directory doubles.  So buckets stay within a size whatever
-the distribution of hashes, and the directory costs a few bytes per bucket.
+Texts are equal when they are identical after lower-casing A-Z.  The leading
+bits of a text's hash name a region, a range of keys that one task owns.  The
+number of regions follows from the size of all texts and is all that the
+driver knows of the index.
 
-Each bucket has an owner task, which chains texts with the same hash and
+Each region has a directory, which its owner builds.  It maps the next bits of
+a hash to a bucket.  An overfull bucket is split by its next bit; when it
+already uses every bit of the directory, the directory doubles.  So buckets
+stay within a size whatever the distribution of hashes.
+
+The owner then chains the texts of a bucket that have the same hash, and
 compares their bytes.  Copies are combined where they are read, so a text
-that a third of all rows share reaches its owner only a few times.
+that a third of all rows share reaches its owner only a few times.  Directories
+and buckets are tables on shared files.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telerelay.llm.ragged import text_slices
@@ -28,8 +33,10 @@ from telerelay.llm.storage import write_shared
 
 BUCKET_BYTES = 4 << 20
 COMBINE_BYTES = 16 << 20
+REGION_BUCKETS = 16  # that a region fills on average at most
 NO_ID = -(1 << 63)  # stands for a null id, so that any other is larger
-HISTOGRAM_SLACK = 4  # bits counted beyond those that evenly spread texts need
+DIRECTORY_BITS = REGION_BUCKETS.bit_length() + 4  # a few more than evenly spread texts need
+INDEX_SCHEMA = "region long, bucket int, hash long, text_sha256 string, keep_id long, group_size long"
 
 
 def build_directory(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -88,18 +95,33 @@ def text_keys(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, hash long, n_bytes long, text_sha256 string, text_hash long")
 
 
-def combined_texts(docs: DataFrame, directory: np.ndarray) -> DataFrame:
-    """``(bucket, hash, text, keep_id, group_size)`` with copies that a task meets together as one row."""
-    shared = docs.sparkSession.sparkContext.broadcast(directory)
-    shift = 64 - (len(directory).bit_length() - 1)
+def leading_bits(skipped: int, count: int) -> Column:
+    """``count`` bits of ``hash`` after the first ``skipped``, as a number."""
+    # The hash is stored less 2**63, so the sign bit is flipped back.
+    bits = F.shiftleft(F.col("hash").bitwiseXOR(F.lit(-(1 << 63))), skipped)
+    return F.shiftrightunsigned(bits, 64 - count) if count else F.lit(0).cast("long")
+
+
+def region_directories(texts: DataFrame, region_bits: int, bucket_bytes: int) -> DataFrame:
+    """``(region, directory)`` from the ``hash`` and ``n_bytes`` of all distinct texts."""
+    sizes = texts.groupBy(leading_bits(0, region_bits).alias("region"), leading_bits(region_bits, DIRECTORY_BITS).alias("prefix")).agg(F.sum("n_bytes").alias("n"))
+
+    def build(key: tuple, rows: pa.Table) -> pa.Table:
+        counted = np.zeros(1 << DIRECTORY_BITS, np.int64)
+        counted[rows.column("prefix").to_numpy()] = rows.column("n").to_numpy()
+        return pa.table({"region": pa.array([key[0].as_py()]), "directory": pa.array([build_directory(counted, bucket_bytes)], pa.list_(pa.int32()))})
+
+    return sizes.groupBy("region").applyInArrow(build, "region long, directory array<int>")
+
+
+def combined_texts(docs: DataFrame) -> DataFrame:
+    """``(hash, text, keep_id, group_size)`` with copies that a task meets together as one row."""
 
     def rows(groups: dict[bytes, list[int]]) -> pa.RecordBatch:
-        hashes = np.fromiter(map(_hash, groups), np.int64, len(groups))
-        leading = [(h + (1 << 63)) >> shift for h in hashes.tolist()]
         keep, size = zip(*groups.values())
         return pa.RecordBatch.from_arrays(
-            [pa.array(shared.value[leading]), pa.array(hashes), pa.array(groups, pa.binary()), pa.array(keep, pa.int64()), pa.array(size, pa.int64())],
-            ["bucket", "hash", "text", "keep_id", "group_size"],
+            [pa.array(map(_hash, groups), pa.int64()), pa.array(groups, pa.binary()), pa.array(keep, pa.int64()), pa.array(size, pa.int64())],
+            ["hash", "text", "keep_id", "group_size"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,24 +142,30 @@ def combined_texts(docs: DataFrame, directory: np.ndarray) -> DataFrame:
         if groups:
             yield rows(groups)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "bucket int, hash long, text binary, keep_id long, group_size long")
-
+    return docs.select("doc_id", "text").mapInArrow(run, "hash long, text binary, keep_id long, group_size long")
 
-def chain_copies(texts: DataFrame) -> DataFrame:
-    """``(hash, text_sha256, keep_id, group_size)`` per distinct text; owners compare bytes."""
 
-    def finished(chain: list[list]) -> list[tuple]:
-        return [(hashlib.sha256(text).hexdigest(), keep, size) for text, keep, size in chain]
+def chain_copies(texts: DataFrame, directories: DataFrame, region_bits: int) -> DataFrame:
+    """The index: a row per distinct text with its region and bucket; owners compare bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, chain = None, []
+        found: list[tuple] = []
+        place, directory, current, chain = (0, 0), [0], None, []
+
+        def finish() -> None:
+            found.extend((*place, current, hashlib.sha256(text).hexdigest(), keep, size) for text, keep, size in chain)
+            chain.clear()
+
         for batch in batches:
-            hashes, found = [], []
-            for key, text, keep, size in zip(*(batch.column(c).to_pylist() for c in ("hash", "text", "keep_id", "group_size"))):
+            for region, entries, key, text, keep, size in zip(*(c.to_pylist() for c in batch.columns)):
+                if entries is not None:  # the first row of a region
+                    finish()
+                    directory, current = entries, None
+                    continue
                 if key != current:
-                    found += finished(chain)
-                    hashes += [current] * len(chain)
-                    current, chain = key, []
+                    finish()
+                    bits = ((key + (1 << 63)) << region_bits) % (1 << 64)
+                    place, current = (region, directory[bits * len(directory) >> 64]), key
                 for link in chain:
                     if link[0] == text:
                         link[1:] = max(link[1], keep), link[2] + size
@@ -145,19 +173,21 @@ def chain_copies(texts: DataFrame) -> DataFrame:
                 else:
                     chain.append([text, keep, size])
             if found:
-                yield _index_rows(hashes, found)
-        if chain:
-            yield _index_rows([current] * len(chain), finished(chain))
+                yield _index_rows(found)
+                found.clear()
+        finish()
+        if found:
+            yield _index_rows(found)
 
-    owned = texts.repartition("bucket").sortWithinPartitions("bucket", "hash")
-    return owned.mapInArrow(run, "hash long, text_sha256 string, keep_id long, group_size long")
+    rows = directories.unionByName(texts.withColumn("region", leading_bits(0, region_bits)), allowMissingColumns=True)
+    owned = rows.repartition("region").sortWithinPartitions("region", F.desc_nulls_last("directory"), "hash")
+    return owned.select("region", "directory", "hash", "text", "keep_id", "group_size").mapInArrow(run, INDEX_SCHEMA)
 
 
-def _index_rows(hashes: list[int], found: list[tuple]) -> pa.RecordBatch:
-    digests, keep, size = zip(*found)
+def _index_rows(found: list[tuple]) -> pa.RecordBatch:
+    types = (pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64())
     return pa.RecordBatch.from_arrays(
-        [pa.array(hashes, pa.int64()), pa.array(digests), pa.array(keep, pa.int64()), pa.array(size, pa.int64())],
-        ["hash", "text_sha256", "keep_id", "group_size"],
+        [pa.array(column, kind) for column, kind in zip(zip(*found), types)], ["region", "bucket", "hash", "text_sha256", "keep_id", "group_size"]
     )
 
 
@@ -174,13 +204,9 @@ def exact_duplicate_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) ->
     keys = write_shared(text_keys(docs), "text_keys")
     distinct = keys.groupBy("hash").agg(F.max("n_bytes").alias("n_bytes"))
     total = distinct.agg(F.sum("n_bytes")).first()[0] or 0
-    depth = max(1, (total // bucket_bytes).bit_length() + HISTOGRAM_SLACK)
-    # The hash is stored less 2**63, so the sign bit is flipped back.
-    prefix = F.shiftrightunsigned(F.col("hash").bitwiseXOR(F.lit(-(1 << 63))), 64 - depth)
-    sizes = np.zeros(1 << depth, np.int64)
-    for row in distinct.groupBy(prefix.alias("prefix")).agg(F.sum("n_bytes").alias("n")).toLocalIterator():
-        sizes[row.prefix] = row.n
-    index = chain_copies(combined_texts(docs, build_directory(sizes, bucket_bytes)))
+    region_bits = (total // (REGION_BUCKETS * bucket_bytes)).bit_length()
+    directories = write_shared(region_directories(distinct, region_bits, bucket_bytes), "directories")
+    index = write_shared(chain_copies(combined_texts(docs), directories, region_bits), "text_index")
     return keys.join(index, ["hash", "text_sha256"]).select(
         "doc_id",
         F.nullif("keep_id", F.lit(NO_ID)).alias("keep_id"),
