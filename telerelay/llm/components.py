@@ -61,7 +61,8 @@ def _tidy(links: DataFrame) -> DataFrame:
 def _tell(links: DataFrame, larger: bool) -> DataFrame:
     """New links from each node's neighbours to its least neighbour (``a > b`` in each link)."""
     known = links.union(links.select("b", "a")).toDF("node", "other") if larger else links.toDF("node", "other")
-    least = known.groupBy("node").agg(F.min("other").alias("least"))
+    # Read from files, so that Spark can split the join at a node with many links.
+    least = write_shared(known.groupBy("node").agg(F.min("other").alias("least")), "least_neighbours")
     told = known.join(least, "node").withColumn("least", F.least("least", "node"))
     if larger:
         return _tidy(told.where("other > node").select(F.col("other").alias("a"), F.col("least").alias("b")))

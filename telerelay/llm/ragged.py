@@ -38,3 +38,21 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) ->
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Sorted rows in parts that never cut a run of equal values of ``column`` in two."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(column).to_numpy()
+        last = int(np.searchsorted(values, values[-1]))  # where the last run begins
+        if held and (last or held[-1].column(column)[-1].as_py() != values[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)

@@ -25,12 +25,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telerelay.llm.block_pairs import pair_parts
 from telerelay.llm.components import connected_components, forest
-from telerelay.llm.ragged import offsets_of, text_slices
+from telerelay.llm.ragged import offsets_of, text_slices, whole_runs
 from telerelay.llm.storage import write_shared
 
 SEED = 42
 BLOCK = 2048
+BUCKET_BLOCK = 8192
+SLICE_BYTES = 1 << 20  # of texts that are hashed together
 
 
 def covering_masks(radius: int, bits: int = 64) -> list[int]:
@@ -75,7 +78,7 @@ def with_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 texts = pc.fill_null(part.column("text"), "").cast(pa.binary()).to_pylist()
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(fingerprints_of(texts, shingle).view(np.int64)), part.column("text_hash")],
@@ -111,7 +114,8 @@ def close_links(members: np.ndarray, groups: np.ndarray, radius: int) -> tuple[n
 def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints within ``radius`` bits of each other.
 
-    ``fingerprints`` has distinct values in ``fingerprint``.
+    ``fingerprints`` has distinct values in ``fingerprint``.  A mask's bucket with
+    many of them, such as pages from one template, is compared by several tasks.
     """
     masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in covering_masks(radius)])
     keyed = fingerprints.select("fingerprint", F.posexplode(masks).alias("mask", "bits")).select(
@@ -119,15 +123,13 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-        if not parts:
-            return
-        members, buckets = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(buckets, kind="stable")
-        a, b = close_links(members[order], buckets[order], radius)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    return keyed.repartition("bucket").mapInArrow(compare, "a long, b long")
+        for rows in whole_runs(batches, "part"):
+            a, b = close_links(rows.column("fingerprint").to_numpy(), rows.column("part").to_numpy(), radius)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    # Comparing the two blocks of a part with themselves as well finds no wrong link.
+    parts = pair_parts(keyed, "bucket", "fingerprint", BUCKET_BLOCK).select("fingerprint", "part")
+    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from telerelay.llm import passage_dedup
+from telerelay.llm import exact_dedup, passage_dedup, simhash
 from telerelay.llm.embedding_dedup import near_duplicate_vectors
 from telerelay.llm.exact_dedup import build_directory, exact_duplicate_groups
 from telerelay.llm.passage_dedup import remove_repeated_passages
@@ -31,9 +31,10 @@ def words(seed, count):
     return [f"w{n}" for n in random.integers(0, 10_000, count)]
 
 
-def test_exact_copies(documents):
+@pytest.mark.parametrize("bucket_bytes", [exact_dedup.BUCKET_BYTES, 64])
+def test_exact_copies(documents, bucket_bytes):
     texts = ["Same É", "same É", "same é", None, "", "z" * 100_000, "Z" * 100_000, *["hot"] * 40]
-    rows = exact_duplicate_groups(documents(texts), bucket_bytes=64).collect()
+    rows = exact_duplicate_groups(documents(texts), bucket_bytes).collect()
     groups = defaultdict(list)
     for i, text in enumerate(texts, 1):
         groups[(text or "").encode().lower()].append(i)
@@ -66,7 +67,10 @@ def fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_near_copies(documents):
+@pytest.mark.parametrize("bucket_block", [8192, 3])
+def test_near_copies(documents, monkeypatch, bucket_block):
+    # The small block spreads the bucket of a mask over several tasks.
+    monkeypatch.setattr(simhash, "BUCKET_BLOCK", bucket_block)
     base = words(3, 400)
     texts = [None, "", "one", "One", "one two", " ".join(base)]
     texts += [" ".join([*base[:i], "edit", *base[i + 1 :]]) for i in range(0, 400, 20)] + [" ".join(words(i, 50)) for i in range(10, 20)]
