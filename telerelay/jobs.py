@@ -6,8 +6,8 @@ parquet) and returns a DataFrame; nothing is collected.  The captured topics
 are read exactly as a broker hands them to a reader, so the same operators
 run unchanged against live topics through :mod:`telerelay.sources.broker`.
 
-Jobs that write (stand-in topics, streaming checkpoints, recorded MQTT
-calls) do so in a fresh folder under the session's shared checkpoint folder.
+Jobs that write (stand-in topics, streaming checkpoints, published
+messages) do so in a fresh folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ from telerelay.settings import (
 )
 from telerelay.sources.broker import read_change_feed, read_metric_stream, read_topic, spread_partition, write_topic
 from telerelay.sources.folders import make_folder
-from telerelay.sources.mqtt import MqttPublisher, RecordingClientFactory, read_recorded_calls
-from telerelay.sources.mqtt import publish_results as publish
+from telerelay.sources.mqtt import DryRunClient, MqttPublisher
+from telerelay.sources.mqtt import published as publish
 from telerelay.streaming.average_stream import start_average
 from telerelay.streaming.bridge_stream import BridgeSinks, start_bridge
 from telerelay.streaming.objects_stream import current_objects as read_current_objects
@@ -90,15 +90,12 @@ def write_metric_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the average through a recording MQTT client; the last message it got."""
-    folder = new_run_dir(spark, "mqtt-calls")
-    make_folder(spark, folder)  # stays empty if there is no mean
+    """Publish the average in a dry run that records what is sent; the last message."""
+    folder = new_run_dir(spark, "mqtt-messages")
     messages = average_job_plan(metric_topic(spark, tables_dir))
-    publish(messages, MqttPublisher(RecordingClientFactory(folder)))
-    calls = read_recorded_calls(spark, folder).filter(F.col("call") == "publish")
-    return calls.orderBy(F.col("client").desc(), F.col("seq").desc()).limit(1).select(
-        "topic", "payload", "qos", "retained"
-    )
+    publish(messages, MqttPublisher(DryRunClient)).write.parquet(folder)
+    sent = spark.read.parquet(folder)
+    return sent.orderBy(F.col("client").desc(), F.col("seq").desc()).limit(1).select("topic", "payload", "qos", "retained")
 
 
 # Delivery bookkeeping
@@ -198,7 +195,7 @@ def published_means(spark: SparkSession, tables_dir: str, files_per_trigger: int
     query = start_average(
         metric_topic(spark, tables_dir, stream=True, max_files_per_trigger=files_per_trigger),
         checkpoint=os.path.join(run, "checkpoint"),
-        publisher=MqttPublisher(RecordingClientFactory(os.path.join(run, "mqtt-calls"))),
+        publisher=MqttPublisher(DryRunClient),
         results_path=results,
         trigger={"availableNow": True},
     )

@@ -29,12 +29,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(at)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> bool:
+    fs, at = _located(spark, source)
+    return bool(fs.rename(at, _located(spark, target)[1]))
+
+
 def write_batch(batch: DataFrame, base: str, batch_id: int, form: str = "parquet") -> bool:
     """Place ``batch`` in its own folder under ``base``, all at once or not at all.
 
     The files are written to a folder that readers skip, which is then renamed.
     A batch that is replayed after a failure so either finds its folder
-    complete, and is left out, or finds none.  Returns whether it was placed.
+    complete, and is left out, or finds none.  Returns whether it was placed;
+    raises ``OSError`` if it could not be, so that a stream stops and writes the
+    batch after its restart.
     """
     spark = batch.sparkSession
     target = os.path.join(base, f"batch_id={batch_id}")
@@ -42,5 +49,8 @@ def write_batch(batch: DataFrame, base: str, batch_id: int, form: str = "parquet
         return False
     staging = os.path.join(base, f"_writing-{uuid.uuid4().hex}")
     batch.write.format(form).save(staging)
-    fs, source = _located(spark, staging)
-    return bool(fs.rename(source, _located(spark, target)[1]))
+    if _rename(spark, staging, target):
+        return True
+    if exists(spark, target):  # written by another run of the same batch
+        return False
+    raise OSError(f"batch {batch_id} could not be moved from {staging} to {target}")

@@ -3,24 +3,28 @@
 :class:`MqttPublisher` follows Spark's ``foreach`` writer protocol
 (``open``/``process``/``close``): it connects once per partition and epoch,
 publishes every non-null result as UTF-8 text, and disconnects when the
-partition ends.  The client comes from a factory, so tests and dry runs can
-record calls instead of reaching a broker; the default factory uses the
-Paho client when it is installed.
+partition ends.  The client comes from a factory, so tests and dry runs need no
+broker; the default factory uses the Paho client when it is installed.
+
+There are three ways to use it: :func:`publish_results` sends a batch,
+:func:`published` also returns what was sent, for a record that Spark writes,
+and :class:`MqttSink` is the format ``mqtt`` of Spark's writers.
 """
 
 from __future__ import annotations
 
 import itertools
-import json
 import logging
-import os
 import sys
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, DataSourceWriter, WriterCommitMessage
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +39,8 @@ def log_to_stderr() -> None:
 
 DEFAULT_QOS = 1
 DEFAULT_RETAINED = False
+DEFAULT_BROKER = "tcp://localhost:1883"
+SENT_SCHEMA = T.StructType().add("client", "string").add("seq", "long").add("qos", "integer").add("retained", "boolean")
 
 
 class PahoClient:
@@ -64,89 +70,24 @@ class PahoClient:
 
 
 class PahoClientFactory:
-    def __init__(self, broker_url: str = "tcp://localhost:1883"):
+    def __init__(self, broker_url: str = DEFAULT_BROKER):
         self.broker_url = broker_url
 
     def __call__(self):
         return PahoClient(self.broker_url)
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path; the recording client writes with Python I/O."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        raise ValueError(f"calls can only be recorded in a folder that all machines mount, not in {path}")
-    return path
-
-
-class RecordingClient:
-    """Stand-in MQTT client that appends each call as a JSON line to a file.
-
-    One file per client instance, so concurrent tasks never share a file.
-    """
-
-    def __init__(self, folder: str):
-        folder = local_path(folder)
-        os.makedirs(folder, exist_ok=True)
-        self._path = os.path.join(folder, f"client-{uuid.uuid4().hex}.jsonl")
-        self._seq = 0
-
-    def _write(self, event: dict):
-        self._seq += 1
-        event["seq"] = self._seq
-        with open(self._path, "a", encoding="utf-8") as fh:
-            fh.write(json.dumps(event) + "\n")
+class DryRunClient:
+    """Stand-in client that accepts every call and sends nothing; see :func:`published`."""
 
     def connect(self):
-        self._write({"call": "connect"})
+        pass
 
     def publish(self, topic: str, payload: bytes, qos: int, retain: bool):
-        self._write(
-            {
-                "call": "publish",
-                "topic": topic,
-                "payload": payload.decode("utf-8"),
-                "qos": qos,
-                "retained": retain,
-            }
-        )
+        pass
 
     def disconnect(self):
-        self._write({"call": "disconnect"})
-
-
-class RecordingClientFactory:
-    """Picklable factory of :class:`RecordingClient` writing under ``folder``."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self):
-        return RecordingClient(self.folder)
-
-
-RECORDED_SCHEMA = T.StructType(
-    [
-        T.StructField("call", T.StringType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("qos", T.IntegerType()),
-        T.StructField("retained", T.BooleanType()),
-        T.StructField("seq", T.LongType()),
-    ]
-)
-
-
-def read_recorded_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Calls captured by :class:`RecordingClient` instances, with their file."""
-    from pyspark.sql import functions as F
-
-    return spark.read.schema(RECORDED_SCHEMA).json(folder).withColumn(
-        "client", F.input_file_name()
-    )
+        pass
 
 
 class MqttPublisher:
@@ -208,6 +149,104 @@ def publish_results(messages: DataFrame, publisher: MqttPublisher) -> None:
     messages.select("topic", "payload").foreachPartition(run)
 
 
+def published(messages: DataFrame, publisher: MqttPublisher) -> DataFrame:
+    """``messages`` that have a payload, each published as it passes through.
+
+    Adds how each was sent: ``client`` (one per partition), ``seq`` (its place
+    among the client's messages), ``qos`` and ``retained``.  Write the result
+    once: Spark then keeps the record wherever the session can write, and what
+    is read again is not sent again.  A task that is repeated after a failure
+    publishes its messages again.
+    """
+    sent = T.StructType(messages.schema.fields + SENT_SCHEMA.fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client, seq = uuid.uuid4().hex, 0
+        try:
+            for batch in batches:
+                if batch.num_rows and not seq:
+                    publisher.open(None, None)
+                for row in batch.select(["topic", "payload"]).to_pylist():
+                    publisher.process(row)
+                n = batch.num_rows
+                how = [pa.array([client] * n, pa.string()), pa.array(range(seq, seq + n), pa.int64()),
+                       pa.array([publisher.qos] * n, pa.int32()), pa.array([publisher.retain] * n, pa.bool_())]
+                seq += n
+                yield pa.RecordBatch.from_arrays([*batch.columns, *how], sent.names)
+        finally:
+            publisher.close(None)
+
+    return messages.where("payload is not null").mapInArrow(run, sent)
+
+
+@dataclass
+class Sent(WriterCommitMessage):
+    """How many messages one task published."""
+
+    messages: int
+
+
+class MqttWriter(DataSourceStreamWriter, DataSourceWriter):
+    """Publishes the rows of each task over one connection, in batches and streams alike."""
+
+    def __init__(self, publisher: MqttPublisher):
+        self.publisher = publisher
+
+    def write(self, iterator: Iterator[Row]) -> Sent:
+        first = next(iterator, None)
+        if first is None:
+            return Sent(0)
+        count = 0
+
+        def counted():
+            nonlocal count
+            for row in itertools.chain([first], iterator):
+                count += row["payload"] is not None
+                yield row
+
+        self.publisher.publish_partition(counted())
+        return Sent(count)
+
+    def commit(self, messages: list[Sent | None], batch_id: int | None = None) -> None:
+        log_to_stderr()
+        log.info("published %s messages", sum(m.messages for m in messages if m))
+
+    def abort(self, messages: list[Sent | None], batch_id: int | None = None) -> None:
+        log_to_stderr()
+        log.warning("a write was stopped after %s messages were published", sum(m.messages for m in messages if m))
+
+
+class MqttSink(DataSource):
+    """``df.write.format("mqtt")`` and ``df.writeStream.format("mqtt")`` for ``topic, payload`` rows.
+
+    Options: ``url`` of the broker, ``qos`` (1) and ``retain`` (false).  A
+    message cannot be taken back, so a repeated task sends its messages again.
+    """
+
+    client_factory: Callable[[], object] | None = None
+
+    @classmethod
+    def name(cls) -> str:
+        return "mqtt"
+
+    def writer(self, schema: T.StructType, overwrite: bool) -> MqttWriter:
+        missing = {"topic", "payload"} - set(schema.names)
+        if missing:
+            raise ValueError(f"rows to publish lack the columns {sorted(missing)}")
+        url = self.options.get("url", DEFAULT_BROKER)
+        # A class attribute that is a function would become a method of the instance.
+        factory = type(self).client_factory or PahoClientFactory(url)
+        return MqttWriter(MqttPublisher(factory, int(self.options.get("qos", DEFAULT_QOS)), self.options.get("retain", "false").lower() == "true"))
+
+    def streamWriter(self, schema: T.StructType, overwrite: bool) -> MqttWriter:  # Spark's name
+        return self.writer(schema, overwrite)
+
+
+def register_mqtt_sink(spark: SparkSession, client_factory: Callable[[], object] | None = None) -> None:
+    """Make the format ``mqtt`` known to ``spark``; ``client_factory`` replaces the Paho client."""
+    spark.dataSource.register(type("MqttSink", (MqttSink,), {"client_factory": client_factory}))
+
+
 # The writer runs in Python workers that may not have this package installed;
 # ship this module's classes and functions with the tasks instead.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,8 +5,10 @@ complete output mode; its state lives in the checkpoint, so a restart on the
 same checkpoint resumes the mean instead of resetting it.  After every
 trigger the current mean, if not null, is published through an
 :class:`~telerelay.sources.mqtt.MqttPublisher` (one client connection per
-partition and epoch) and optionally appended to a results folder.  A
-trigger whose records hold no reading republishes the unchanged mean.
+partition and epoch) and optionally recorded in a results folder.  A
+trigger whose records hold no reading republishes the unchanged mean.  A
+trigger that is repeated after a failure publishes again only if its result
+was not recorded.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from telerelay.functions.decimal_text import six_decimal_text
 from telerelay.functions.readings import float_reading, is_nonzero
 from telerelay.settings import DEFAULT_RESULT_TOPIC
 from telerelay.sources.folders import write_batch
-from telerelay.sources.mqtt import MqttPublisher, publish_results
+from telerelay.sources.mqtt import MqttPublisher, publish_results, published
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +61,16 @@ def start_average(
             six_decimal_text(F.col("avg_velocity")).alias("payload"),
         )
         rows = messages.collect()  # complete mode: at most one row
-        for row in rows:
-            log.info("batch %s publishes %s : %s", batch_id, row["topic"], row["payload"])
         if not rows:
             return
-        if publisher is not None:
-            publish_results(messages, publisher)
-        if results_path is not None:
-            write_batch(messages, results_path, batch_id)
+        log.info("batch %s publishes %s : %s", batch_id, rows[0]["topic"], rows[0]["payload"])
+        # From here on the row is at hand, and the mean is not computed again.
+        mean = result.sparkSession.createDataFrame(rows, messages.schema).coalesce(1)
+        if results_path is None:
+            if publisher is not None:
+                publish_results(mean, publisher)
+        else:
+            write_batch(mean if publisher is None else published(mean, publisher), results_path, batch_id)
 
     writer = (
         streaming_mean(metric_records)

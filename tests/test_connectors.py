@@ -3,10 +3,11 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import tables
+from recorder import RecorderFactory, calls_of_clients
 from telerelay import jobs
 from telerelay.sources.broker import BrokerSettings, read_topic, write_topic
 from telerelay.sources.folders import write_batch
-from telerelay.sources.mqtt import MqttPublisher, RecordingClientFactory, publish_results, read_recorded_calls
+from telerelay.sources.mqtt import MqttPublisher, publish_results, published, register_mqtt_sink
 
 
 def test_broker_options_and_redaction():
@@ -57,20 +58,48 @@ def test_stand_in_topic_round_trip(spark, scratch):
     assert got == sorted(("velocity", k, v) for k, v in rows)
 
 
+MESSAGES = [("velocity/avg", "15.000000"), ("velocity/avg", None), ("velocity/avg", "0.000000"), ("velocity/é", "1")]
+
+
+def messages(spark):
+    return spark.createDataFrame(MESSAGES, "topic string, payload string").repartition(3)
+
+
+def check_calls(folder, qos=1, retained=False):
+    """Each client connected once, published, and disconnected; and nothing was lost."""
+    clients = calls_of_clients(folder)
+    sent = []
+    for first, *calls, last in clients:
+        assert (first, last) == (("connect",), ("disconnect",))
+        sent += calls
+    assert sorted(sent) == sorted(("publish", *m, qos, retained) for m in MESSAGES if m[1] is not None)
+
+
 def test_publisher_connects_per_partition(spark, scratch):
-    folder = os.path.join(scratch, "calls")
-    msgs = spark.createDataFrame(
-        [("velocity/avg", "15.000000"), ("velocity/avg", None), ("velocity/avg", "0.000000")],
-        "topic string, payload string",
-    ).repartition(2)
-    publish_results(msgs, MqttPublisher(RecordingClientFactory(folder)))
-    calls = read_recorded_calls(spark, folder).collect()
-    published = sorted(r.payload for r in calls if r.call == "publish")
-    assert published == ["0.000000", "15.000000"]
-    assert all(r.qos == 1 and r.retained is False for r in calls if r.call == "publish")
-    clients = {r.client for r in calls}
-    assert sum(1 for r in calls if r.call == "connect") == len(clients)
-    assert sum(1 for r in calls if r.call == "disconnect") == len(clients)
+    publish_results(messages(spark), MqttPublisher(RecorderFactory(f"{scratch}/calls")))
+    check_calls(f"{scratch}/calls")
+
+
+def test_what_is_published_can_be_recorded(spark, scratch):
+    published(messages(spark), MqttPublisher(RecorderFactory(f"{scratch}/calls"), qos=2, retain=True)).write.parquet(f"{scratch}/sent")
+    check_calls(f"{scratch}/calls", 2, True)
+    rows = spark.read.parquet(f"{scratch}/sent").collect()
+    assert sorted((r.topic, r.payload, r.qos, r.retained) for r in rows) == sorted((*m, 2, True) for m in MESSAGES if m[1])
+    assert len({(r.client, r.seq) for r in rows}) == 3
+    none = published(messages(spark).limit(0), MqttPublisher(RecorderFactory(f"{scratch}/none")))
+    assert none.collect() == [] and not os.path.exists(f"{scratch}/none")
+
+
+def test_mqtt_as_a_format_of_batches_and_streams(spark, scratch):
+    register_mqtt_sink(spark, RecorderFactory(f"{scratch}/batch"))
+    messages(spark).write.format("mqtt").mode("append").options(qos=0, retain="true").save()
+    check_calls(f"{scratch}/batch", 0, True)
+    register_mqtt_sink(spark, RecorderFactory(f"{scratch}/stream"))
+    messages(spark).write.parquet(f"{scratch}/source")
+    stream = spark.readStream.schema("topic string, payload string").parquet(f"{scratch}/source")
+    query = stream.writeStream.format("mqtt").option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    check_calls(f"{scratch}/stream")
 
 
 def test_publish_results_job(spark):

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
+from recorder import RecorderFactory, calls_of_clients
 from telerelay import jobs
 from telerelay.plans.bridge import relay
 from telerelay.sources.broker import read_change_feed, read_topic
-from telerelay.sources.mqtt import MqttPublisher, RecordingClientFactory, read_recorded_calls
+from telerelay.sources import folders
+from telerelay.sources.mqtt import MqttPublisher
 from telerelay.streaming.average_stream import start_average
 from telerelay.streaming.bridge_stream import BridgeSinks, start_bridge
 
@@ -34,7 +36,7 @@ def _write_batch(spark, folder, i, values):
 
 def _run_average(spark, source, checkpoint, calls, results):
     stream = read_topic(spark, "velocity", path=source, stream=True, max_files_per_trigger=1)
-    q = start_average(stream, checkpoint, MqttPublisher(RecordingClientFactory(calls)), results,
+    q = start_average(stream, checkpoint, MqttPublisher(RecorderFactory(calls)), results,
                       trigger={"availableNow": True})
     q.awaitTermination()
 
@@ -49,17 +51,10 @@ def test_average_per_trigger_and_restart(spark, scratch):
     results = os.path.join(scratch, "results")
     _run_average(spark, source, checkpoint, calls, results)
 
-    published = read_recorded_calls(spark, calls).filter(F.col("call") == "publish")
-    payloads = sorted((r.client, r.seq, r.payload, r.qos, r.retained) for r in published.collect())
     by_batch = {r.batch_id: r.payload for r in spark.read.parquet(results).collect()}
     assert by_batch == {1: "15.000000", 2: "15.000000", 3: "8.000000"}
-    assert sorted(p[2] for p in payloads) == ["15.000000", "15.000000", "8.000000"]
-    assert {(p[3], p[4]) for p in payloads} == {(1, False)}
-    calls_per_client = {}
-    for r in read_recorded_calls(spark, calls).collect():
-        calls_per_client.setdefault(r.client, []).append((r.seq, r.call))
-    for seq in calls_per_client.values():
-        assert [c for _, c in sorted(seq)] == ["connect", "publish", "disconnect"]
+    sent = sorted(calls_of_clients(calls))
+    assert sent == [[("connect",), ("publish", "velocity/avg", mean, 1, False), ("disconnect",)] for mean in ("15.000000", "15.000000", "8.000000")]
 
     # Restart on the same checkpoint: the mean resumes instead of resetting.
     _write_batch(spark, source, 4, ["-24.000000"])
@@ -90,6 +85,22 @@ def test_streaming_relay_equals_batch_and_resumes(spark, scratch):
     assert read_topic(spark, "velocity", path=sinks.metric_path).count() == len(got)
 
 
+def test_a_batch_that_cannot_be_placed_stops_the_relay(spark, scratch, monkeypatch):
+    folder = tables("odd")
+    sinks = BridgeSinks(metric_path=os.path.join(scratch, "out"))
+
+    def drain():
+        feed = read_change_feed(spark, path=f"{folder}/change_feed.parquet", stream=True)
+        start_bridge(feed, sinks, os.path.join(scratch, "cp"), trigger={"availableNow": True}).awaitTermination()
+
+    with monkeypatch.context() as broken:
+        broken.setattr(folders, "_rename", lambda *_: False)
+        with pytest.raises(Exception, match="could not be moved"):
+            drain()
+    drain()  # a restart writes the batch
+    assert read_topic(spark, "velocity", path=sinks.metric_path).count() == relay(read_change_feed(spark, path=f"{folder}/change_feed.parquet")).count()
+
+
 def test_fail_fast_stream_writes_nothing(spark, scratch):
     folder = tables("odd")
     run = os.path.join(scratch, "failing")
