@@ -27,6 +27,7 @@ from telerelay.plans.bridge import relay, resume_and_commit
 from telerelay.settings import (
     CHANGE_FEED_TOPIC,
     DEFAULT_BUCKET,
+    DEFAULT_METRIC,
     DEFAULT_RESULT_TOPIC,
     METRIC_TOPIC,
     configure,
@@ -39,7 +40,8 @@ from telerelay.sources.mqtt import published as publish
 from telerelay.streaming.average_stream import start_average
 from telerelay.streaming.bridge_stream import BridgeSinks, start_bridge
 from telerelay.streaming.objects_stream import current_objects as read_current_objects
-from telerelay.streaming.objects_stream import start_current_objects
+from telerelay.streaming.objects_stream import object_history as read_object_history
+from telerelay.streaming.objects_stream import start_current_objects, start_object_history
 
 
 FILES_PER_TRIGGER = 64  # bounds what the relay caches and repeats of a batch
@@ -118,6 +120,17 @@ def feed_resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.resume_positions(raw, feed_commits(spark, tables_dir))
 
 
+def relay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values lost or repeated between the change feed and the metric topic."""
+    relayed = feed.annotate_records(change_feed(spark, tables_dir)).filter(feed.is_relayed())
+    topic = metric_topic(spark, tables_dir).filter((F.col("key") == F.lit(DEFAULT_METRIC).cast("binary")) & F.col("value").isNotNull())
+    return delivery.relay_audit(
+        relayed.select("topic", "partition", "offset", F.col("value_text").alias("value")),
+        feed_commits(spark, tables_dir),
+        topic.withColumn("value", F.col("value").cast("string")),
+    )
+
+
 def feed_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late records and the largest create-time lag per change-feed partition."""
     raw = read_topic(spark, CHANGE_FEED_TOPIC, path=_path(tables_dir, "change_feed"))
@@ -268,15 +281,27 @@ def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vehicles.vehicle_trips(vehicles.velocity_readings(change_feed(spark, tables_dir)))
 
 
-def current_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the captured feed into a table of current objects until drained; the table."""
+def velocity_and_engine_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every velocity report beside the vehicle's last engine speed."""
+    return vehicles.velocity_and_engine_speed(change_feed(spark, tables_dir))
+
+
+def _stream_objects(spark: SparkSession, tables_dir: str, start) -> str:
+    """Stream the captured feed into a fresh table until drained; where the table is."""
     run = new_run_dir(spark, "objects")
-    table = os.path.join(run, "changes")
-    make_folder(spark, table)
     feed_stream = change_feed(spark, tables_dir, stream=True, max_files_per_trigger=FILES_PER_TRIGGER)
-    query = start_current_objects(feed_stream, table, os.path.join(run, "checkpoint"), {"availableNow": True})
-    query.awaitTermination()
-    return read_current_objects(spark, table)
+    start(feed_stream, os.path.join(run, "changes"), os.path.join(run, "checkpoint"), {"availableNow": True}).awaitTermination()
+    return os.path.join(run, "changes")
+
+
+def current_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bucket's current objects, from a table that the feed is streamed into."""
+    return read_current_objects(spark, _stream_objects(spark, tables_dir, start_current_objects))
+
+
+def object_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every object and when it was valid, from a table that the feed is streamed into."""
+    return read_object_history(spark, _stream_objects(spark, tables_dir, start_object_history))
 
 
 def feed_retry_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

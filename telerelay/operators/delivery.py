@@ -86,6 +86,28 @@ def pending_records(records: DataFrame, commits: DataFrame) -> DataFrame:
     return joined.filter(keep).drop("committed_offset")
 
 
+def relay_audit(relayed: DataFrame, commits: DataFrame, found: DataFrame) -> DataFrame:
+    """Values that the metric topic holds too rarely or too often, given what the relay had to write.
+
+    ``relayed`` and ``found`` are records with their ``value`` text; repeated
+    captures of a record count once.  A record before its partition's stop
+    position is due.  Others are pending: the relay may have written them
+    since.  Only counts per value are compared, as a relayed record does not
+    say where it came from.
+    """
+    positions = commit_positions(commits).withColumnRenamed("next_offset", "stop")
+    wanted = relayed.select(*RECORD_ID, "value").distinct().join(_joinable(positions), ["topic", "partition"], "left")
+    is_due = F.coalesce(F.col("offset") < F.col("stop"), F.lit(False))
+    kinds = wanted.select("value", F.when(is_due, "due").otherwise("pending").alias("kind")).union(
+        found.select(*RECORD_ID, "value").distinct().select("value", F.lit("found"))
+    )
+    number = lambda kind: F.count_if(F.col("kind") == kind).alias(kind)
+    counts = kinds.groupBy("value").agg(number("due"), number("pending"), number("found"))
+    short = F.greatest(F.col("due") - F.col("found"), F.lit(0)).alias("lost")
+    beyond = F.greatest(F.col("found") - F.col("due") - F.col("pending"), F.lit(0)).alias("surplus")
+    return counts.select("*", short, beyond).filter("lost > 0 or surplus > 0")
+
+
 def records_before(records: DataFrame, ends: DataFrame) -> DataFrame:
     """Feed rows before the ``next_offset`` that ``ends`` holds for their partition."""
     joined = records.join(_joinable(ends.select("topic", "partition", "next_offset")), ["topic", "partition"])

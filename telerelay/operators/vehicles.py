@@ -1,7 +1,7 @@
 """Velocities of the target bucket over vehicles and time.
 
-All start from the same readings as the published mean: each relayed
-six-decimal text read back as a 32-bit float, zeros left out.  Readings are
+Means and trips start from the same readings as the published mean: each
+relayed six-decimal text read back as a 32-bit float, zeros left out.  Readings are
 reduced to one row per vehicle or interval before anything is put in order, so
 a vehicle with a large share of the feed costs one row per task and interval.
 """
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from telerelay.functions.binding import bind
 from telerelay.functions.decimal_text import six_decimal_text
+from telerelay.functions.payloads import with_body_status
 from telerelay.functions.readings import is_nonzero, relayed_text_reading
-from telerelay.operators.feed import annotate_records, is_relayed
-from telerelay.settings import DEFAULT_BUCKET, DEFAULT_FIELD, Bucket
+from telerelay.operators.feed import annotate_records, drop_nulls, in_bucket, is_relayed, with_key_parts
+from telerelay.settings import DEFAULT_BUCKET, DEFAULT_FIELD, ENGINE_BUCKET, ENGINE_FIELD, Bucket
 
 
 def velocity_readings(records: DataFrame, target: Bucket = DEFAULT_BUCKET, field: str = DEFAULT_FIELD) -> DataFrame:
@@ -81,3 +82,40 @@ def vehicle_trips(readings: DataFrame, pause_seconds: int = 1800) -> DataFrame:
         F.max("top_velocity").alias("top_velocity"),
     )
     return trips.drop("trip")
+
+
+def numeric_reports(records: DataFrame, target: Bucket, field: str) -> DataFrame:
+    """The decoded feed's records of ``target`` whose ``field`` is a number, as ``number``; zeros stay."""
+    kept = with_key_parts(drop_nulls(records)).filter(in_bucket(target))
+    return with_body_status(kept, field).filter("status = 'ok'").select("topic", "partition", "offset", "timestamp", "object_id", "number")
+
+
+def velocity_and_engine_speed(
+    records: DataFrame,
+    target: Bucket = DEFAULT_BUCKET,
+    field: str = DEFAULT_FIELD,
+    engine: Bucket = ENGINE_BUCKET,
+    engine_field: str = ENGINE_FIELD,
+) -> DataFrame:
+    """Each velocity report with the engine speed that its vehicle last reported until then.
+
+    Both kinds of reports are put in order within an hour, and each hour takes
+    over the last engine speed of the hours before it, so that a vehicle with
+    a large share of the feed is spread over as many tasks as hours.
+    """
+    speed = F.struct(F.col("timestamp").alias("at"), "partition", "offset", "topic", F.col("number").alias("rpm"))
+    velocities = numeric_reports(records, target, field).withColumns({"is_velocity": F.lit(True), "speed": F.lit(None)})
+    rows = velocities.union(numeric_reports(records, engine, engine_field).withColumns({"is_velocity": F.lit(False), "speed": speed}))
+    rows = rows.withColumn("hour", F.date_trunc("hour", "timestamp"))
+    # An engine report at the time of a velocity report counts for it.
+    so_far = Window.partitionBy("object_id", "hour").orderBy("timestamp", "is_velocity", "partition", "offset", "topic").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    hours_before = Window.partitionBy("object_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("object_id", "hour").agg(F.max("speed").alias("last"))
+    carried = hours.select("object_id", "hour", F.last("last", ignorenulls=True).over(hours_before).alias("carried"))
+    latest = rows.withColumn("within", F.last("speed", ignorenulls=True).over(so_far)).filter("is_velocity").join(carried, ["object_id", "hour"])
+    return latest.select(
+        "partition", "offset", "object_id", F.col("timestamp").alias("reported_at"), F.col("number").alias("velocity"),
+        F.coalesce("within", "carried")["at"].alias("engine_at"), F.coalesce("within", "carried")["rpm"].alias("rpm"),
+    )

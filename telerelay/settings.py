@@ -28,6 +28,8 @@ class Bucket:
 # The bucket, field, metric name and result topic of the vehicle velocity relay.
 DEFAULT_BUCKET = Bucket("groups", "vehicle-monitoring", "can-logger")
 DEFAULT_FIELD = "velocity"
+ENGINE_BUCKET = Bucket("groups", "vehicle-monitoring", "engine-logger")
+ENGINE_FIELD = "rpm"
 DEFAULT_METRIC = "velocity"
 DEFAULT_RESULT_TOPIC = "velocity/avg"
 CHANGE_FEED_TOPIC = "object-changes"

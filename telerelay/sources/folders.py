@@ -24,6 +24,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(at))
 
 
+def child_numbers(spark: SparkSession, path: str, name: str) -> set[int]:
+    """The numbers ``n`` of the folders ``name=n`` in ``path``; none if there is no such path."""
+    fs, at = _located(spark, path)
+    names = [child.getPath().getName().partition("=") for child in fs.listStatus(at)] if fs.exists(at) else []
+    return {int(number) for key, _, number in names if key == name}
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, at = _located(spark, path)
     fs.mkdirs(at)

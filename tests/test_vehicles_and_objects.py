@@ -13,7 +13,8 @@ from conftest import arrow_rows, tables
 from telerelay import jobs
 from telerelay.operators.outliers import exact_median
 from telerelay.sources.broker import read_change_feed
-from telerelay.streaming.objects_stream import current_objects, start_current_objects
+from telerelay.sources import changelog
+from telerelay.streaming.objects_stream import current_objects, object_history, start_current_objects, start_object_history
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
@@ -134,13 +135,70 @@ def test_current_objects(spark, folder, feed):
     assert sorted(plain(r) for r in jobs.current_objects(spark, folder).collect()) == latest_objects(feed)
 
 
-def test_current_objects_go_on_after_a_restart(spark, scratch):
-    source, table = f"{scratch}/feed", f"{scratch}/objects"
+def versions(feed):
+    """Every version of every object with the time of the next change."""
+    changes = defaultdict(dict)
+    for row in feed:
+        key, value = bf.text(row["key"]), bf.text(row["value"])
+        if key is not None and value is not None and bf.decode_key(key)[0]:
+            at, place = row["timestamp"].replace(tzinfo=None), (row["partition"], row["offset"], row["topic"])
+            changes[bf.decode_key(key)[1:]][at] = max(changes[bf.decode_key(key)[1:]].get(at, ((-1,), "")), (place, value))
+    for name, moments in changes.items():
+        times = sorted(moments)
+        for at, following in zip(times, [*times[1:], None]):
+            place, value = moments[at]
+            if value.lower() != "null":
+                yield (*name, at, following, *place[:2], value)
+
+
+def test_object_history(spark, folder, feed):
+    got = Counter(plain(r) for r in jobs.object_history(spark, folder).collect())
+    assert got == Counter(versions(feed))
+
+
+@pytest.mark.parametrize("merge_every", [32, 2])
+def test_object_tables_go_on_after_a_restart(spark, scratch, monkeypatch, merge_every):
+    monkeypatch.setattr(changelog, "MERGE_EVERY", merge_every)
+    source = f"{scratch}/feed"
     feed = spark.read.parquet(f"{tables('odd')}/change_feed.parquet")
-    # Half of the records arrive only after the restart, older ones among them.
-    for part in ("offset % 2 = 1", "offset % 2 = 0"):
-        feed.where(part).write.mode("append").parquet(source)
-        stream = read_change_feed(spark, path=source, stream=True)
-        start_current_objects(stream, table, f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
-    got = sorted(plain(r) for r in current_objects(spark, table).collect())
-    assert got == latest_objects(arrow_rows(tables("odd"), "change_feed"))
+    # The later parts arrive only after a restart, older records among them.
+    for part in range(5):
+        feed.where(f"offset % 5 = {part}").coalesce(1).write.mode("append").parquet(source)
+        for name, start in (("objects", start_current_objects), ("history", start_object_history)):
+            stream = read_change_feed(spark, path=source, stream=True)
+            start(stream, f"{scratch}/{name}", f"{scratch}/{name}-checkpoint", {"availableNow": True}).awaitTermination()
+    rows = arrow_rows(tables("odd"), "change_feed")
+    assert sorted(plain(r) for r in current_objects(spark, f"{scratch}/objects").collect()) == latest_objects(rows)
+    assert Counter(plain(r) for r in object_history(spark, f"{scratch}/history").collect()) == Counter(versions(rows))
+    assert len(changelog.change_folders(spark, f"{scratch}/history")) == (5 if merge_every == 32 else 2)
+
+
+def test_velocity_and_engine_speed(spark, folder, feed):
+    engines, want = defaultdict(list), []
+    annotated = lambda bucket, field: ((r, bf.annotate(r, ("groups", "vehicle-monitoring", bucket), field)) for r in feed)
+    for r, a in annotated("engine-logger", "rpm"):
+        if a and a["status"] == "ok":
+            engines[a["object_id"]].append((r["timestamp"], r["partition"], r["offset"], r["topic"], a["number"]))
+    for r, a in annotated("can-logger", "velocity"):
+        if a and a["status"] == "ok":
+            last = max((e for e in engines[a["object_id"]] if e[0] <= r["timestamp"]), default=None)
+            engine = (last[0].replace(tzinfo=None), last[4]) if last else (None, None)
+            want.append((r["partition"], r["offset"], a["object_id"], r["timestamp"].replace(tzinfo=None), a["number"], *engine))
+    assert Counter(plain(r) for r in jobs.velocity_and_engine_speed(spark, folder).collect()) == Counter(want)
+
+
+def test_relay_audit(spark, folder, feed):
+    commits, stops = arrow_rows(folder, "feed_commits"), {}
+    for c in sorted(commits, key=lambda c: (c["committed_at"], c["next_offset"])):
+        stops[c["topic"], c["partition"]] = c["next_offset"]
+    counts = defaultdict(Counter)
+    place = lambda r: (r["topic"], r["partition"], r["offset"])
+    for (topic, partition, offset), r in {place(r): r for r in feed}.items():
+        a = bf.annotate(r)
+        if a and a["value_text"]:
+            counts[a["value_text"]]["due" if offset < stops.get((topic, partition), 0) else "pending"] += 1
+    for r in {place(r): r for r in arrow_rows(folder, "metric_topic")}.values():
+        if r["key"] == b"velocity" and r["value"] is not None:
+            counts[bf.text(r["value"])]["found"] += 1
+    rows = ((v, n["due"], n["pending"], n["found"], max(0, n["due"] - n["found"]), max(0, n["found"] - n["due"] - n["pending"])) for v, n in counts.items())
+    assert sorted(tuple(r) for r in jobs.relay_audit(spark, folder).collect()) == sorted(r for r in rows if r[4] or r[5])
