@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from telerelay.llm import exact_dedup, passage_dedup, simhash
+from telerelay.llm import embedding_dedup, exact_dedup, passage_dedup, simhash
 from telerelay.llm.embedding_dedup import near_duplicate_vectors
 from telerelay.llm.exact_dedup import build_directory, exact_duplicate_groups
 from telerelay.llm.passage_dedup import remove_repeated_passages
@@ -99,6 +99,30 @@ def test_near_copies_among_vectors(spark):
     assert [r.n_links for r in near_duplicate_vectors(vectors.where("vec_id in (0, 12)"), 0.5).collect()] == [1, 1]
 
 
+@pytest.mark.parametrize("chunk_bits", [8, 17])
+def test_links_among_many_vectors(spark, monkeypatch, chunk_bits):
+    # Small blocks, so that a bucket is compared by several tasks; made-up vectors with copies and a busy label.
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(embedding_dedup, "LEAST_CHUNK_BITS", chunk_bits)
+    random = np.random.default_rng(chunk_bits)
+    centres = random.normal(size=(300, 48))
+    which = random.integers(0, 300, 3000) * (random.random(3000) < 0.9)
+    matrix = centres[which] + random.normal(size=(3000, 48)) * random.choice([0, 0.1, 0.2, 0.3], 3000)[:, None]
+    vectors = spark.createDataFrame([(i, row.tolist(), int(which[i] % 7 == 3)) for i, row in enumerate(matrix)], "vec_id long, embedding array<double>, label int")
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    label = which % 7 == 3
+    linked = (unit @ unit.T >= 0.93) & (label[:, None] == label)
+    got = np.array([r.n_links for r in near_duplicate_vectors(vectors, 0.93).orderBy("vec_id").collect()])
+    want = linked.sum(axis=1) - 1
+    assert (got <= want).all() and got.sum() >= 0.99 * want.sum()
+
+
+def test_chunks_widen_with_the_table():
+    for rows in (10**4, 10**5, 10**6):
+        (narrow, few), (wide, more) = embedding_dedup.table_layout(rows, 0.93), embedding_dedup.table_layout(10 * rows, 0.93)
+        assert 2.5 * few * rows / 2**narrow > more * 10 * rows / 2**wide
+
+
 @pytest.mark.parametrize("set_fragments", [2000, 2])
 def test_repeated_passages(documents, monkeypatch, set_fragments):
     monkeypatch.setattr(passage_dedup, "SET_FRAGMENTS", set_fragments)
