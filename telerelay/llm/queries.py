@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over a folder of tables (``documents``, ``embeddings``, ``labels``, ``pages``, ``conversations``).
+"""Ready-to-run jobs over a folder of tables (``documents``, ``embeddings``, ``labels``, ``pages``).
 
 Each takes ``(spark, tables_dir)`` and applies one operator, with production
 parameters, to every row and whole text of its table.
