@@ -1,4 +1,29 @@
-from telerelay.llm.license_scan import LICENSE_SENTENCES, scan_licenses
+import re
+import textwrap
+from pathlib import Path
+
+import pytest
+
+from telerelay.llm.license_scan import LICENSE_OPENINGS, LICENSE_SENTENCES, scan_licenses
+
+# License texts that Debian and its descendants install.
+INSTALLED = Path("/usr/share/common-licenses")
+INSTALLED_NAMES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
 
 MIT_TEXT = """Copyright (c) 2020 Example
 
@@ -48,6 +73,9 @@ CASES = [
     ("The tools are not\nlicensed under the MIT License.", []),
     ("Example Tools isn't released under the MIT License.", []),
     ("Die License mit Anhang.", []),
+    ("The contents of this file are subject to the Mozilla Public License Version 1.1", ["MPL-1.1"]),
+    ("Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, Version 1.3 or any later version", ["GFDL-1.3-or-later"]),
+    ("Delivery is subject to the weather.", []),
     (MIT_TEXT, ["MIT"]),
     (BSD_TEXT.format(" * 3. Neither the name of the copyright holder may be used to endorse products."), ["BSD-3-Clause"]),
     (BSD_TEXT.format(" *"), ["BSD-2-Clause"]),
@@ -82,6 +110,39 @@ def test_each_known_sentence_is_found_on_its_own(documents):
     assert [r.licenses.sentences for r in rows] == [[name] for name in examples]
 
 
+def installed_texts() -> dict[str, str]:
+    texts = {name: INSTALLED / file for file, name in INSTALLED_NAMES.items() if (INSTALLED / file).exists()}
+    if not texts:
+        pytest.skip("no license texts are installed here")
+    return {name: path.read_text() for name, path in texts.items()}
+
+
+def test_whole_license_texts_have_one_name(documents):
+    texts = installed_texts()
+    rows = scan_licenses(documents(list(texts.values()))).orderBy("doc_id").collect()
+    assert [(r.licenses.names, r.licenses.unmatched) for r in rows] == [([name], []) for name in texts]
+
+
+def test_license_texts_in_a_row_with_other_line_breaks(documents):
+    texts = {name: text for name, text in installed_texts().items() if name.startswith(("GPL", "LGPL"))}
+    narrow = ["\n\n".join(textwrap.fill(p, 50, break_long_words=False, break_on_hyphens=False) for p in re.split(r"\n\s*\n", text)) for text in texts.values()]
+    whole = "\n\n".join(["Released under the MIT License.", *narrow, "Licensed under the Apache License, Version 2.0."])
+    assert scan_licenses(documents([whole])).first().licenses.names == ["MIT", *texts, "Apache-2.0"]
+
+
+def test_license_text_with_changed_terms_is_left_for_review(documents):
+    text = installed_texts()["LGPL-3.0-only"]
+    changed = text.replace("You may convey", "You may not convey", 1)
+    assert changed != text
+    row = scan_licenses(documents([changed])).first()
+    assert (row.licenses.names, row.licenses.unmatched) == ([], ["lgpl-3-opening"])
+
+
+def test_openings_alone_name_no_license(documents):
+    rows = scan_licenses(documents([f"Terms.\n\n{words}." for words in LICENSE_OPENINGS.values()])).orderBy("doc_id").collect()
+    assert [(r.licenses.names, r.licenses.unmatched) for r in rows] == [([], [opening]) for opening in LICENSE_OPENINGS]
+
+
 def test_changed_license_is_left_for_review(documents):
     changed = MIT_TEXT.replace("THE SOFTWARE IS", "Use by rivals is forbidden. THE SOFTWARE IS")
     row = scan_licenses(documents([changed])).first()
