@@ -31,6 +31,7 @@ from telerelay.llm.suffix_array import repeated_starts, words_at_every_byte
 
 ANCHOR = 48
 PLACE_BITS = 28  # of a packed hash; the rest orders the anchors
+WINDOW_BYTES = 8 << 20  # of a long text at a time; positions in a window need at most PLACE_BITS
 SET_FRAGMENTS = 2000
 SORT_BYTES = 4 << 20
 
@@ -69,6 +70,18 @@ def fragments_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     return starts, strings, anchors.view(np.int64)
 
 
+def fragments_by_window(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``fragments_of`` in windows, so that working memory doesn't grow with a text.
+
+    Each string begins in one window.  A fragment may be cut in two where
+    windows meet; both parts keep its anchor, so they still meet their equals.
+    """
+    for begin in range(0, len(data) - length + 1, WINDOW_BYTES - length + 1):
+        window = data[begin : begin + WINDOW_BYTES]
+        starts, strings, anchors = fragments_of(window, np.clip(offsets - begin, 0, len(window)), length)
+        yield starts + begin, strings, anchors
+
+
 def _bytes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     texts = pc.fill_null(part.column("text"), "")
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
@@ -82,12 +95,12 @@ def all_fragments(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch, "text", 2 << 20):
                 data, offsets = _bytes(part)
-                starts, strings, anchors = fragments_of(data, offsets, length)
-                row = np.searchsorted(offsets, starts, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors), part.column("doc_id").take(pa.array(row)), pa.array((starts - offsets[row]).astype(np.int32)), pa.array(strings.astype(np.int32))],
-                    ["anchor", "doc_id", "start", "strings"],
-                )
+                for starts, strings, anchors in fragments_by_window(data, offsets, length):
+                    row = np.searchsorted(offsets, starts, side="right") - 1
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(anchors), part.column("doc_id").take(pa.array(row)), pa.array((starts - offsets[row]).astype(np.int32)), pa.array(strings.astype(np.int32))],
+                        ["anchor", "doc_id", "start", "strings"],
+                    )
 
     return docs.mapInArrow(run, "anchor long, doc_id long, start int, strings int")
 

@@ -142,3 +142,21 @@ def test_repeated_passages(documents, monkeypatch, set_fragments):
         assert bytes(row.kept) == bytes(b for b, g in zip(own, gone) if not g)
         assert sum(r.stop - r.start for r in row.removed) == gone.sum() and row.n_bytes == len(own)
     assert remove_repeated_passages(documents(["x"]).limit(0)).collect() == []
+
+
+def test_fragments_of_long_texts_have_the_same_strings_in_any_window(monkeypatch):
+    texts = [b"", b"x" * 150, " ".join(words(1, 900)).encode(), b"y" * 400, b"", " ".join(words(2, 500)).encode()]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+
+    def anchor_of_string():
+        parts = passage_dedup.fragments_by_window(data, offsets, 200)
+        found = [(start + i, anchor) for part in parts for start, strings, anchor in zip(*(x.tolist() for x in part)) for i in range(strings)]
+        assert len(dict(found)) == len(found)
+        return dict(found)
+
+    whole = anchor_of_string()
+    assert len(whole) == sum(max(len(text) - 199, 0) for text in texts)
+    for window in (200, 256, 1000, 4096):
+        monkeypatch.setattr(passage_dedup, "WINDOW_BYTES", window)
+        assert anchor_of_string() == whole
