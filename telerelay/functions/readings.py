@@ -18,14 +18,10 @@ from pyspark.sql import functions as F
 _READING = r"^[ \t\n\x0B\f\r]*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity))[ \t\n\x0B\f\r]*$"
 
 
-def reading_text_core(text: Column) -> Column:
-    """The number text without surrounding white space, or null if not a number."""
-    return F.when(F.regexp_like(text, F.lit(_READING)), F.regexp_extract(text, _READING, 1))
-
-
 def float_reading(text: Column) -> Column:
-    """Nearest 32-bit float of a reading text, widened exactly to double."""
-    return reading_text_core(text).try_cast("float").cast("double")
+    """Nearest 32-bit float of a reading text, widened exactly to double; null if it is not a number."""
+    # A text that does not match gives an empty number, which casts to null.
+    return F.regexp_extract(text, _READING, 1).try_cast("float").cast("double")
 
 
 def relayed_text_reading(text: Column) -> Column:
