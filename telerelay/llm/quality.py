@@ -32,7 +32,8 @@ LEAST_COUNT = 20
 HIDDEN = 32
 EPOCHS = 60
 BATCH = 64
-SLICE_BYTES = 1 << 20  # a text's words take some 50 times its size while they are pooled
+SLICE_BYTES = 1 << 20
+WORDS_AT_ONCE = 16_384  # whose vectors are in memory together
 REPEAT, OTHER = 0, 1  # the first words of each vocabulary
 SHAPES = ((re.compile(r"[^\W\d_]*[^\WA-Z\d_][^\W\d_]*"), "a"), (re.compile(r"[A-Z]+"), "A"), (re.compile(r"\d+"), "0"))
 
@@ -80,8 +81,16 @@ def word_codes(texts: pa.Array, vocabulary: dict[str, int]) -> tuple[np.ndarray,
 
 
 def pooled_vectors(texts: pa.Array, vocabulary: dict[str, int], vectors: np.ndarray) -> np.ndarray:
+    """The mean of the vectors of each text's words, looked up for a bounded number of words at a time."""
     codes, counts = word_codes(texts, vocabulary)
-    return segment_sums(vectors[codes], counts) / np.maximum(counts, 1)[:, None]
+    bounds = offsets_of(counts)
+    sums = np.zeros((len(counts), vectors.shape[1]))
+    for start in range(0, len(codes), WORDS_AT_ONCE):
+        stop = min(start + WORDS_AT_ONCE, len(codes))
+        first, last = np.searchsorted(bounds, start, side="right") - 1, np.searchsorted(bounds, stop)
+        within = np.diff(np.clip(bounds[first : last + 1], start, stop))
+        sums[first:last] += segment_sums(vectors[codes[start:stop]], within)
+    return sums / np.maximum(counts, 1)[:, None]
 
 
 def random_index_vectors(texts: pa.Array, random: np.random.Generator) -> tuple[dict[str, int], np.ndarray]:

@@ -30,7 +30,7 @@ BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # White space beside a space, as the members of a character class.
 WHITE_SPACE = r"\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 PIECES_KEPT = 400_000
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20  # of texts that are encoded together, which takes a multiple of that in memory
 
 
 def tokenizer_path(name: str) -> str:
